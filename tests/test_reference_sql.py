@@ -1,0 +1,37 @@
+"""Each job against DuckDB's answer to its reference SQL, at two scales."""
+
+import pytest
+
+from gazette.plans import cleaning, reports
+from tests.compare import assert_same
+from tests.conftest import data_root
+
+CASES = [
+    (reports.word_count_summary, reports.WORD_COUNT_SUMMARY_SQL),
+    (reports.monthly_desk_counts, reports.MONTHLY_DESK_COUNTS_SQL),
+    (reports.top_desks_by_volume, reports.TOP_DESKS_BY_VOLUME_SQL),
+    (reports.desk_volume_matrix, reports.DESK_VOLUME_MATRIX_SQL),
+    (reports.desk_volume_heatmap, reports.DESK_VOLUME_HEATMAP_SQL),
+    (reports.monthly_average_word_count, reports.MONTHLY_AVERAGE_WORD_COUNT_SQL),
+    (reports.monthly_average_case_split, reports.MONTHLY_AVERAGE_CASE_SPLIT_SQL),
+    (reports.desk_length_trend, reports.DESK_LENGTH_TREND_SQL),
+    (reports.headline_tokens, reports.HEADLINE_TOKENS_SQL),
+    (reports.frequent_desks, reports.FREQUENT_DESKS_SQL),
+    (reports.desk_term_counts, reports.DESK_TERM_COUNTS_SQL),
+    (reports.top_word_per_desk, reports.TOP_WORD_PER_DESK_SQL),
+    (reports.top_terms_all_desks, reports.TOP_TERMS_ALL_DESKS_SQL),
+    (cleaning.count_missing, cleaning.COUNT_MISSING_SQL),
+    (cleaning.null_profile, cleaning.NULL_PROFILE_SQL),
+    (cleaning.duplicate_keys, cleaning.DUPLICATE_KEYS_SQL),
+    (cleaning.purge_duplicated_ids, cleaning.PURGE_DUPLICATED_IDS_SQL),
+    (cleaning.dedup_report, cleaning.DEDUP_REPORT_SQL),
+    (cleaning.quarantine_bad_pub_dates, cleaning.QUARANTINE_BAD_PUB_DATES_SQL),
+    (cleaning.misfiled_articles, cleaning.MISFILED_ARTICLES_SQL),
+]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, sf, job, sql):
+    root = data_root(sf)
+    assert_same(job(spark, root), root, sql)
