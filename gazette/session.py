@@ -37,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     Jobs that must cut lineage or write intermediate tables put them here, so
     every executor sees the same files and a lost executor loses nothing.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not folder:
