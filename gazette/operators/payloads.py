@@ -14,6 +14,7 @@ from gazette.functions.json import is_single_json_value
 from gazette.functions.paths import archive_month, archive_year
 from gazette.operators.common import broadcast_if_small
 from gazette.schemas import ARTICLE_COLUMNS, KEYWORDS
+from gazette.sources.tables import spread
 
 # Statuses, in the order the checks run; the first failing check wins.
 MALFORMED = "malformed"
@@ -44,6 +45,7 @@ def classify_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     ``docs`` list; empty: ``docs`` is ``[]``; otherwise ok. ``n_docs`` counts
     the documents of ok payloads and is 0 for every other status.
     """
+    df = spread(df)
     envelope = F.from_json(F.col(payload), _ENVELOPE)
     docs = envelope["response"]["docs"]
     # A response that is present but not an object is not "missing".
@@ -129,11 +131,14 @@ def explode_documents(classified: DataFrame) -> DataFrame:
     """One row per document of each ok payload, with its 0-based position.
 
     Keeps ``file_path``, ``year``, ``month`` and ``delivery_id``; ``doc`` is
-    the document's JSON text.
+    the document's JSON text. ``docs`` is NULL for every status but ok, so no
+    filter on the status is needed; the outer generator plus a filter on the
+    generated position keeps the optimizer from pushing a copy of the
+    envelope parse down into the scan.
     """
-    ok = classified.filter(F.col("status") == OK)
-    keep = [c for c in ("delivery_id", "feed", "file_path", "year", "month") if c in ok.columns]
-    return ok.select(*keep, F.posexplode("docs").alias("position", "doc"))
+    keep = [c for c in ("delivery_id", "feed", "file_path", "year", "month") if c in classified.columns]
+    exploded = classified.select(*keep, F.posexplode_outer("docs").alias("position", "doc"))
+    return exploded.filter(F.col("position").isNotNull())
 
 
 def payload_documents(deliveries: DataFrame) -> DataFrame:
@@ -176,8 +181,9 @@ def _item_count(v: Column, path: str) -> Column:
 
 
 def _object_child(v: Column, parent: str, child: str) -> Column:
-    """String child of an object field; NULL when the parent is not an object."""
-    return F.when(_kind(v, f"$.{parent}").startswith("OBJECT"), _string_field(v, f"$.{parent}.{child}"))
+    """String child of an object field; NULL when the parent is not an object
+    (a path step into a list, a string or null finds nothing)."""
+    return _string_field(v, f"$.{parent}.{child}")
 
 
 def flatten_documents(docs: DataFrame, doc: str = "doc") -> DataFrame:
@@ -193,7 +199,7 @@ def flatten_documents(docs: DataFrame, doc: str = "doc") -> DataFrame:
     """
     v = F.try_parse_json(F.col(doc))
     keywords_json = F.to_json(F.try_variant_get(v, "$.keywords", "variant"))
-    is_list = _kind(v, "$.keywords").startswith("ARRAY")
+    is_list = F.coalesce(keywords_json.startswith("["), F.lit(False))
     columns = {
         "id": _string_field(v, "_id"),
         "web_url": _string_field(v, "web_url"),

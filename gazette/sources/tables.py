@@ -52,7 +52,7 @@ def read_deliveries(spark: SparkSession, root: str, name: str = "deliveries") ->
         F.col("_metadata.file_path").alias("_source_file"),
         F.col("_metadata.row_index").alias("_source_row"),
     )
-    return spread(df)
+    return df
 
 
 def read_ledger(spark: SparkSession, root: str, name: str = "ingest_ledger") -> DataFrame:
