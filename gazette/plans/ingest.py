@@ -229,3 +229,21 @@ def land_payloads(spark: SparkSession, root: str) -> DataFrame:
         "n_docs",
         F.octet_length("payload").cast("bigint").alias("payload_bytes"),
     )
+
+
+def full_archive_refresh(spark: SparkSession, root: str, as_of: datetime.date = DEFAULT_AS_OF) -> DataFrame:
+    """Ingest, convert, load and curate in sequence; the curated table.
+
+    The run ingests pending months into its landing area, converts the
+    landed payloads to monthly Parquet and the articles table, and curates
+    that table into a new location.
+    """
+    from gazette.plans.cleaning import curate
+    from gazette.plans.conversion import ARTICLES_TABLE, convert_and_load
+
+    folder = run_folder(spark, "refresh")
+    ledger_folder = _start_ledger(spark, root, folder)
+    landing = f"{folder}/landing"
+    ingest(spark, read_deliveries(spark, root), ledger_folder, landing, f"{folder}/run-1", as_of)
+    convert_and_load(spark, sinks.read_landed(spark, landing), f"{folder}/convert").collect()
+    return curate(spark.table(ARTICLES_TABLE), f"{folder}/curate")
