@@ -78,13 +78,17 @@ def rebuild_table(spark: SparkSession, source: DataFrame, name: str, table_root:
     The new version is written completely to its own folder first and the
     table is then pointed at it, so readers see the old version until the
     new one exists, and a failed rebuild leaves the old table in place.
+    A version is one unpartitioned folder (the catalog then has no partition
+    entries that could outlive a swap); rows are sorted by ``year`` and
+    ``month`` within each file, so Parquet statistics still let a month
+    filter skip row groups.
     """
     version = f"{table_root.rstrip('/')}/v-{uuid.uuid4().hex}"
-    source.write.mode("errorifexists").partitionBy("year", "month").parquet(version)
+    order = [c for c in ("year", "month") if c in source.columns]
+    source.sortWithinPartitions(*order).write.mode("errorifexists").parquet(version)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
         spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=version, source="parquet")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return spark.table(name).count()
