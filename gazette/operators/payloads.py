@@ -192,14 +192,14 @@ def flatten_documents(docs: DataFrame, doc: str = "doc") -> DataFrame:
     Every field is optional. ``id`` comes from ``_id``; the headline and
     byline children are NULL unless the parent is an object; a field of the
     wrong type is NULL; ``word_count`` must be a JSON integer.
-    ``keywords_raw`` is the keyword list (NULL if absent or null) and
-    ``keywords`` its JSON text, ``[]`` when absent or null.
+    ``keywords_raw`` is the keyword list (NULL if absent, null or not a
+    list) and ``keywords`` its JSON text with every element field shown,
+    ``[]`` when there is no list.
     ``multimedia_count`` is the length of a list, the key count of an
     object, else 0. Other columns of ``docs`` are kept in front.
     """
     v = F.try_parse_json(F.col(doc))
-    keywords_json = F.to_json(F.try_variant_get(v, "$.keywords", "variant"))
-    is_list = F.coalesce(keywords_json.startswith("["), F.lit(False))
+    keywords_raw = F.try_variant_get(v, "$.keywords", KEYWORDS.simpleString())
     columns = {
         "id": _string_field(v, "_id"),
         "web_url": _string_field(v, "web_url"),
@@ -217,8 +217,8 @@ def flatten_documents(docs: DataFrame, doc: str = "doc") -> DataFrame:
         "lead_paragraph": _string_field(v, "lead_paragraph"),
         "word_count": _integer_field(v, "word_count"),
         "byline_original": _object_child(v, "byline", "original"),
-        "keywords_raw": F.when(is_list, F.try_variant_get(v, "$.keywords", KEYWORDS.simpleString())),
-        "keywords": F.when(is_list, keywords_json).otherwise(F.lit("[]")),
+        "keywords_raw": keywords_raw,
+        "keywords": F.coalesce(F.to_json(keywords_raw, {"ignoreNullFields": "false"}), F.lit("[]")),
         "print_page": _string_field(v, "print_page"),
         "print_section": _string_field(v, "print_section"),
         "multimedia_count": _item_count(v, "$.multimedia"),

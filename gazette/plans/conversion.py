@@ -80,6 +80,59 @@ def flatten_articles(spark: SparkSession, root: str) -> DataFrame:
     return P.flatten_articles(read_deliveries(spark, root))
 
 
+def _string(path: str) -> str:
+    return f"CASE WHEN json_type(doc, '{path}') = 'VARCHAR' THEN doc->>'{path}' END"
+
+
+_DOC_COLUMNS = {
+    "id": _string("$._id"),
+    "web_url": _string("$.web_url"),
+    "source": _string("$.source"),
+    "document_type": _string("$.document_type"),
+    "type_of_material": _string("$.type_of_material"),
+    "pub_date": _string("$.pub_date"),
+    "news_desk": _string("$.news_desk"),
+    "section_name": _string("$.section_name"),
+    "subsection_name": _string("$.subsection_name"),
+    "headline_main": _string("$.headline.main"),
+    "headline_print": _string("$.headline.print_headline"),
+    "headline_seo": _string("$.headline.seo"),
+    "snippet": _string("$.snippet"),
+    "lead_paragraph": _string("$.lead_paragraph"),
+    "word_count": "CASE WHEN json_type(doc, '$.word_count') IN ('UBIGINT', 'BIGINT') THEN (doc->>'$.word_count')::BIGINT END",
+    "byline_original": _string("$.byline.original"),
+    "keywords_raw": "CASE WHEN json_type(doc, '$.keywords') = 'ARRAY' THEN json_transform(doc->'$.keywords', "
+    "'[{\"name\": \"VARCHAR\", \"value\": \"VARCHAR\", \"rank\": \"INTEGER\", \"major\": \"VARCHAR\"}]') END",
+    "keywords": "CASE WHEN json_type(doc, '$.keywords') = 'ARRAY' THEN to_json(json_transform(doc->'$.keywords', "
+    "'[{\"name\": \"VARCHAR\", \"value\": \"VARCHAR\", \"rank\": \"INTEGER\", \"major\": \"VARCHAR\"}]'))::VARCHAR "
+    "ELSE '[]' END",
+    "print_page": _string("$.print_page"),
+    "print_section": _string("$.print_section"),
+    "multimedia_count": "CASE WHEN json_type(doc, '$.multimedia') IN ('ARRAY', 'OBJECT') "
+    "THEN coalesce(json_array_length(doc, '$.multimedia'), 0) + coalesce(len(json_keys(doc, '$.multimedia')), 0) "
+    "ELSE 0 END::INTEGER",
+    "language": _string("$.language"),
+}
+
+FLATTEN_ARTICLES_SQL = f"""
+WITH st AS ({_validated_sql(f'({_LATEST_SQL})')}),
+docs AS (
+  SELECT file_path, year, month, unnest(d) AS doc, (generate_subscripts(d, 1) - 1)::INTEGER AS position
+  FROM (SELECT file_path, year, month, json_extract(j, '$.response.docs[*]') AS d FROM st WHERE status = 'ok'))
+SELECT file_path, position, year, month, {", ".join(f"{expr} AS {name}" for name, expr in _DOC_COLUMNS.items())}
+FROM docs
+"""
+
+WRITE_MONTHLY_ARTICLES_SQL = f"""
+SELECT year, month, count(*)::BIGINT AS n_files, sum(n_rows)::BIGINT AS n_rows
+FROM ({CONVERSION_STATUS_SQL}) WHERE status = 'ok' GROUP BY year, month
+"""
+
+REBUILD_ARTICLES_TABLE_SQL = f"""
+SELECT coalesce(sum(n_rows), 0)::BIGINT AS row_count FROM ({CONVERSION_STATUS_SQL})
+"""
+
+
 def _monthly_report(monthly: DataFrame) -> DataFrame:
     return monthly.groupBy("year", "month").agg(
         F.count_distinct("_file").cast("bigint").alias("n_files"),

@@ -2,7 +2,9 @@
 
 import pytest
 
-from gazette.plans import cleaning, reports
+from gazette.plans import cleaning, conversion, ingest, reports
+from gazette.streaming import articles as article_streams
+from gazette.streaming import deliveries as delivery_streams
 from tests.compare import assert_same
 from tests.conftest import data_root
 
@@ -27,6 +29,20 @@ CASES = [
     (cleaning.dedup_report, cleaning.DEDUP_REPORT_SQL),
     (cleaning.quarantine_bad_pub_dates, cleaning.QUARANTINE_BAD_PUB_DATES_SQL),
     (cleaning.misfiled_articles, cleaning.MISFILED_ARTICLES_SQL),
+    (conversion.validate_payloads, conversion.VALIDATE_PAYLOADS_SQL),
+    (conversion.conversion_status, conversion.CONVERSION_STATUS_SQL),
+    (conversion.flatten_articles, conversion.FLATTEN_ARTICLES_SQL),
+    (conversion.write_monthly_articles, conversion.WRITE_MONTHLY_ARTICLES_SQL),
+    (conversion.rebuild_articles_table, conversion.REBUILD_ARTICLES_TABLE_SQL),
+    (conversion.convert_and_load_archive, conversion.CONVERT_AND_LOAD_ARCHIVE_SQL),
+    (ingest.ledger_state, ingest.LEDGER_STATE_SQL),
+    (ingest.ledger_totals, ingest.LEDGER_TOTALS_SQL),
+    (ingest.pending_months, ingest.PENDING_MONTHS_SQL),
+    (ingest.pending_months_no_retry, ingest.PENDING_MONTHS_NO_RETRY_SQL),
+    (ingest.import_legacy_manifest, ingest.IMPORT_LEGACY_MANIFEST_SQL),
+    (article_streams.stream_desk_month_counts, reports.MONTHLY_DESK_COUNTS_SQL),
+    (article_streams.stream_desk_term_counts, reports.DESK_TERM_COUNTS_SQL),
+    (delivery_streams.stream_convert_deliveries, conversion.FLATTEN_ARTICLES_SQL),
 ]
 
 
