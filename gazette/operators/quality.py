@@ -190,11 +190,15 @@ def keep_latest(
     """
     ts_type = dict(df.dtypes)[order_by]
     ts = F.col(order_by) if ts_type.startswith("timestamp") else parse_pub_date(order_by)
+    # Copies still tied after time and tie-break: the one from the later file
+    # month is kept, so the choice does not depend on partitioning.
+    later_file = [(-F.coalesce(F.col(c), F.lit(0))).alias(f"f_{c}") for c in ("year", "month") if c in df.columns]
     rank = F.struct(
         ts.isNull().alias("a"),
         (-F.coalesce(F.unix_micros(ts), F.lit(0))).alias("b"),
         F.col(tie_break).isNull().alias("c"),
         F.coalesce(F.col(tie_break), F.lit("")).alias("d"),
+        *later_file,
     )
     columns = df.columns
     winners = (

@@ -30,7 +30,7 @@ def validate_payloads(spark: SparkSession, root: str) -> DataFrame:
 def _validated_sql(source: str) -> str:
     """Reference SQL: one status row per delivery row of ``source``."""
     return f"""
-SELECT delivery_id, file_path,
+SELECT delivery_id, feed, file_path, received_at, payload,
        TRY_CAST(regexp_extract(file_path, '(\\d{{4}})/(\\d{{2}})\\.json$', 1) AS INTEGER) AS year,
        TRY_CAST(regexp_extract(file_path, '(\\d{{4}})/(\\d{{2}})\\.json$', 2) AS INTEGER) AS month,
        status,
@@ -212,6 +212,18 @@ FROM wc
 DEFAULT_SINCE = datetime.datetime(2024, 6, 30)
 
 
+INCREMENTAL_RECONVERT_SQL = f"""
+WITH affected AS (
+  SELECT DISTINCT TRY_CAST(regexp_extract(file_path, '(\\d{{4}})/(\\d{{2}})\\.json$', 1) AS INTEGER) AS year,
+                  TRY_CAST(regexp_extract(file_path, '(\\d{{4}})/(\\d{{2}})\\.json$', 2) AS INTEGER) AS month
+  FROM deliveries WHERE received_at > TIMESTAMP '{DEFAULT_SINCE.isoformat(sep=" ")}'),
+st AS ({CONVERSION_STATUS_SQL})
+SELECT a.year, a.month, count(st.file_path)::BIGINT AS n_files, coalesce(sum(st.n_rows), 0)::BIGINT AS n_rows
+FROM affected a LEFT JOIN st ON st.year = a.year AND st.month = a.month AND st.status = 'ok'
+GROUP BY a.year, a.month
+"""
+
+
 def reconvert_since(spark: SparkSession, deliveries: DataFrame, monthly: str, since: datetime.datetime) -> DataFrame:
     """Rebuild only the months that received a delivery after ``since``.
 

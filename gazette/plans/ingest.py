@@ -211,6 +211,49 @@ def ledger_after_ingest(spark: SparkSession, root: str, as_of: datetime.date = D
     return state.select("feed", "month_key", "status", "attempts")
 
 
+def _land_sql() -> str:
+    from gazette.plans.conversion import _validated_sql
+
+    return f"""
+SELECT file_path, feed, year, month, delivery_id, n_docs, strlen(payload)::BIGINT AS payload_bytes FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY received_at DESC, delivery_id DESC) AS r
+  FROM ({_validated_sql('(SELECT DISTINCT * FROM deliveries)')}) WHERE status = 'ok')
+WHERE r = 1
+"""
+
+
+def _ingest_sql(as_of: datetime.date) -> str:
+    from gazette.plans.conversion import _validated_sql
+
+    current = f"{as_of.year:04d}-{as_of.month:02d}"
+    tried = f"""
+SELECT * FROM (
+  SELECT d.*, regexp_extract(d.file_path, '(\\d{{4}})/(\\d{{2}})\\.json$', 1) || '-' ||
+         regexp_extract(d.file_path, '(\\d{{4}})/(\\d{{2}})\\.json$', 2) AS month_key
+  FROM (SELECT DISTINCT * FROM deliveries) d
+  WHERE d.received_at < DATE '{as_of.isoformat()}' + INTERVAL 1 DAY)
+QUALIFY row_number() OVER (PARTITION BY feed, month_key ORDER BY received_at DESC, delivery_id DESC) = 1
+"""
+    return f"""
+WITH pending AS ({_pending_sql(as_of, True)}),
+tried AS (SELECT t.* FROM ({tried}) t JOIN pending p ON p.feed = t.feed AND p.month_key = t.month_key WHERE p.has_delivery),
+st AS (SELECT v.*, t.month_key FROM ({_validated_sql('tried')}) v JOIN tried t USING (delivery_id)),
+last AS (SELECT feed, month_key, max(attempt) AS a FROM ingest_ledger GROUP BY feed, month_key)
+SELECT st.feed, st.month_key, st.delivery_id, st.status, st.n_docs, (coalesce(last.a, 0) + 1)::BIGINT AS attempt,
+       CASE WHEN st.month_key = '{current}' THEN NULL WHEN st.status = 'ok' THEN 'success' ELSE 'failed' END AS ledger_status
+FROM st LEFT JOIN last ON last.feed = st.feed AND last.month_key = st.month_key
+"""
+
+
+def _ledger_after_sql(as_of: datetime.date) -> str:
+    return f"""
+WITH added AS (SELECT feed, month_key, attempt, ledger_status AS status FROM ({_ingest_sql(as_of)}) WHERE ledger_status IS NOT NULL),
+led AS (SELECT DISTINCT feed, month_key, attempt, status FROM ingest_ledger UNION ALL SELECT * FROM added)
+SELECT feed, month_key, arg_max(status, attempt) AS status, count(DISTINCT attempt)::BIGINT AS attempts
+FROM led GROUP BY feed, month_key
+"""
+
+
 def land_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Land the latest valid payload of every path; report what was landed."""
     deliveries = read_deliveries(spark, root)
@@ -247,3 +290,8 @@ def full_archive_refresh(spark: SparkSession, root: str, as_of: datetime.date =
     ingest(spark, read_deliveries(spark, root), ledger_folder, landing, f"{folder}/run-1", as_of)
     convert_and_load(spark, sinks.read_landed(spark, landing), f"{folder}/convert").collect()
     return curate(spark.table(ARTICLES_TABLE), f"{folder}/curate")
+
+
+LAND_PAYLOADS_SQL = _land_sql()
+INGEST_ARCHIVE_MONTHS_SQL = _ingest_sql(DEFAULT_AS_OF)
+LEDGER_AFTER_INGEST_SQL = _ledger_after_sql(DEFAULT_AS_OF)

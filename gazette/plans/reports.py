@@ -213,6 +213,22 @@ def sample_desks(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, k: in
     return T.sample_groups(_candidates(counts), seed, k=k)
 
 
+def _sample_sql(seed: int, k: int) -> str:
+    return f"""
+SELECT news_desk FROM (
+  SELECT news_desk, row_number() OVER (ORDER BY md5('{seed}:' || news_desk), news_desk) AS r, count(*) OVER () AS n
+  FROM (SELECT DISTINCT news_desk FROM ({_ELIGIBLE_COUNTS_SQL})))
+WHERE n >= {k} AND r <= {k}
+"""
+
+
+SAMPLE_DESKS_SQL = _sample_sql(DEFAULT_SEED, T.CLOUD_DESKS)
+
+WORD_CLOUD_TERMS_SQL = f"""
+SELECT * FROM ({TOP_TERMS_ALL_DESKS_SQL}) WHERE news_desk IN ({SAMPLE_DESKS_SQL})
+"""
+
+
 def word_cloud_terms(
     spark: SparkSession, root: str, seed: int = DEFAULT_SEED, k: int = T.CLOUD_DESKS, words: int = T.CLOUD_WORDS
 ) -> DataFrame:

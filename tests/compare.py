@@ -27,6 +27,8 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
+        if value.is_integer():
+            return int(value)
         return round(value, 6)
     if hasattr(value, "tolist"):
         value = value.tolist()
@@ -71,5 +73,7 @@ def _close(a, b) -> bool:
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
-        return a is not None and b is not None and abs(float(a) - float(b)) <= 1e-6 * max(1.0, abs(float(b)))
+        if a is None or b is None:
+            return a is b
+        return abs(float(a) - float(b)) <= 1e-6 * max(1.0, abs(float(b)))
     return a == b

@@ -43,6 +43,12 @@ CASES = [
     (article_streams.stream_desk_month_counts, reports.MONTHLY_DESK_COUNTS_SQL),
     (article_streams.stream_desk_term_counts, reports.DESK_TERM_COUNTS_SQL),
     (delivery_streams.stream_convert_deliveries, conversion.FLATTEN_ARTICLES_SQL),
+    (reports.sample_desks, reports.SAMPLE_DESKS_SQL),
+    (reports.word_cloud_terms, reports.WORD_CLOUD_TERMS_SQL),
+    (conversion.incremental_reconvert, conversion.INCREMENTAL_RECONVERT_SQL),
+    (ingest.land_payloads, ingest.LAND_PAYLOADS_SQL),
+    (ingest.ingest_archive_months, ingest.INGEST_ARCHIVE_MONTHS_SQL),
+    (ingest.ledger_after_ingest, ingest.LEDGER_AFTER_INGEST_SQL),
 ]
 
 
@@ -51,3 +57,19 @@ CASES = [
 def test_matches_reference_sql(spark, sf, job, sql):
     root = data_root(sf)
     assert_same(job(spark, root), root, sql)
+
+
+def keep_latest_keys(spark, root):
+    return cleaning.keep_latest_per_id(spark, root).select("id", "pub_date", "web_url")
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd", "sf0.1"])
+def test_keep_latest_keys(spark, sf):
+    root = data_root(sf)
+    assert_same(keep_latest_keys(spark, root), root, cleaning.KEEP_LATEST_KEYS_SQL)
+
+
+@pytest.mark.parametrize("job,sql", [(reports.sample_desks, reports.SAMPLE_DESKS_SQL), (reports.word_cloud_terms, reports.WORD_CLOUD_TERMS_SQL), (reports.top_word_per_desk, reports.TOP_WORD_PER_DESK_SQL)], ids=["sample", "cloud", "top_word"])
+def test_text_reports_at_larger_scale(spark, job, sql):
+    root = data_root("sf0.1")
+    assert assert_same(job(spark, root), root, sql) > 0
