@@ -18,31 +18,3 @@ def is_single_json_value(text: Column | str) -> Column:
     length one, while empty text, truncated text or trailing text do not.
     """
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]"))) == 1, F.lit(False))
-
-
-def json_kind(text: Column | str) -> Column:
-    """Kind of a raw JSON value kept as text by the reader.
-
-    Returns ``object``, ``array``, ``string`` or ``scalar``, or NULL for NULL.
-    The JSON reader keeps a nested object or array as its JSON text, and a
-    string as its bare contents, so an ``{`` or ``[`` first character is only
-    trusted when the text also parses as that kind.
-    """
-    c = _col(text)
-    trimmed = F.ltrim(c)
-    return (
-        F.when(c.isNull(), F.lit(None))
-        .when(trimmed.startswith("{") & F.json_object_keys(c).isNotNull(), F.lit("object"))
-        .when(trimmed.startswith("[") & F.json_array_length(c).isNotNull(), F.lit("array"))
-        .otherwise(F.lit("other"))
-    )
-
-
-def media_count(text: Column | str) -> Column:
-    """Items in a ``multimedia`` value: list length, object key count, else 0."""
-    c = _col(text)
-    return F.coalesce(
-        F.json_array_length(c),
-        F.size(F.json_object_keys(c)),
-        F.lit(0),
-    ).cast("int")

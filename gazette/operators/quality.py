@@ -103,11 +103,36 @@ def _decide_per_column(df: DataFrame, columns: list[str], threshold: float) -> l
     return decisions
 
 
+def null_patterns(df: DataFrame, columns: list[str], max_patterns: int = MAX_NULL_PATTERNS) -> list[tuple[int, int]] | None:
+    """(bitmask of NULL columns, row count) for every distinct pattern, or
+    None when there are more than ``max_patterns`` of them.
+
+    One aggregate over a BIGINT key: partial aggregation leaves one row per
+    pattern and partition, so the shuffle is tiny whatever the table size.
+    """
+    if len(columns) > 62:
+        return None
+    mask = sum(
+        (F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(columns)),
+        F.lit(0).cast("bigint"),
+    )
+    rows = df.groupBy(mask.cast("bigint").alias("mask")).count().limit(max_patterns + 1).collect()
+    if len(rows) > max_patterns:
+        return None
+    return [(int(r["mask"]), int(r["count"])) for r in rows]
+
+
+def missing_from_patterns(patterns: list[tuple[int, int]]) -> tuple[int, int]:
+    """(NULL cells, rows) from the pattern counts."""
+    return sum(bin(mask).count("1") * n for mask, n in patterns), sum(n for _, n in patterns)
+
+
 def null_policy_decisions(
     df: DataFrame,
     columns: list[str] | None = None,
     threshold: float = NULL_POLICY_THRESHOLD,
     max_patterns: int = MAX_NULL_PATTERNS,
+    patterns: list[tuple[int, int]] | None = None,
 ) -> list[NullDecision]:
     """Decide, column by column in order, what the null policy does.
 
@@ -119,16 +144,11 @@ def null_policy_decisions(
     keeps it small), so the sequential policy is replayed on the counts.
     """
     cols = columns or df.columns
-    if len(cols) > 62:
-        return _decide_per_column(df, cols, threshold)
-    mask = sum(
-        (F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)),
-        F.lit(0).cast("bigint"),
-    )
-    rows = df.groupBy(mask.cast("bigint").alias("mask")).count().limit(max_patterns + 1).collect()
-    if len(rows) > max_patterns:
+    if patterns is None:
+        patterns = null_patterns(df, cols, max_patterns)
+    if patterns is None:
         return _decide_per_column(df, cols, threshold)
-    return _replay(cols, [(int(r["mask"]), int(r["count"])) for r in rows], threshold)
+    return _replay(cols, patterns, threshold)
 
 
 DECISION_SCHEMA = T.StructType(

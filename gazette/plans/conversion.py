@@ -133,13 +133,6 @@ SELECT coalesce(sum(n_rows), 0)::BIGINT AS row_count FROM ({CONVERSION_STATUS_SQ
 """
 
 
-def _monthly_report(monthly: DataFrame) -> DataFrame:
-    return monthly.groupBy("year", "month").agg(
-        F.count_distinct("_file").cast("bigint").alias("n_files"),
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-    )
-
-
 def write_monthly_articles(spark: SparkSession, root: str) -> DataFrame:
     """Write the flat articles as monthly Parquet; report files and rows per month.
 

@@ -153,3 +153,47 @@ def test_quarantine_and_misfiled(spark):
     assert [(r["id"], str(r["pub_month"]), str(r["file_month"])) for r in misfiled] == [
         ("w", "2021-02-01", "2021-01-01")
     ]
+
+
+def article_frame(spark, rows):
+    from gazette.schemas import ARTICLE_COLUMNS, ARTICLE_PARTITIONED
+
+    data = []
+    for values in rows:
+        base = {"keywords": "[]", "multimedia_count": 0, "year": 2021, "month": 1} | values
+        data.append(tuple(base.get(c) for c in ARTICLE_COLUMNS + ["year", "month"]))
+    return spark.createDataFrame(data, ARTICLE_PARTITIONED)
+
+
+def test_curate_cleans_and_reports(spark):
+    import tempfile
+
+    from gazette.plans.cleaning import curate
+
+    rows = [
+        {"id": "a", "pub_date": "2021-01-02T00:00:00+0000", "web_url": "u1", "news_desk": "X"},
+        {"id": "a", "pub_date": "2021-01-05T00:00:00+0000", "web_url": "u2", "news_desk": "X"},
+        {"id": "b", "pub_date": "unknown", "web_url": "u3", "news_desk": "X"},
+        {"id": "c", "pub_date": "2021-01-03T00:00:00-0500", "web_url": "u4", "news_desk": "X"},
+    ] + [{"id": f"z{i}", "pub_date": "2021-01-09T00:00:00+0000", "web_url": f"w{i}", "news_desk": "Y"} for i in range(20)]
+    source = article_frame(spark, rows)
+    out = tempfile.mkdtemp(dir="/tmp")
+    curated = curate(source, out)
+    ids = [r["id"] for r in curated.collect()]
+    assert len(ids) == len(set(ids)) == 22 and "b" not in ids
+    assert dict(curated.dtypes)["pub_date"] == "timestamp"
+    assert Q.count_missing(curated).first()["missing_cells"] == 0
+    assert spark.read.parquet(f"{out}/quarantine").first()["id"] == "b"
+    report = spark.read.parquet(f"{out}/dedup_report").first()
+    assert (report["rows_before"], report["rows_after"]) == (23, 22)
+    assert source.count() == 24
+
+
+def test_curate_refuses_to_drop_id(spark):
+    import tempfile
+
+    from gazette.plans.cleaning import curate
+
+    rows = [{"id": None if i % 2 else f"a{i}", "pub_date": "2021-01-02T00:00:00+0000"} for i in range(10)]
+    with pytest.raises(ValueError, match="id"):
+        curate(article_frame(spark, rows), tempfile.mkdtemp(dir="/tmp"))
