@@ -153,3 +153,51 @@ def next_attempts(
     return tried.join(last, ["feed", "month_key"], "left").withColumn(
         "attempt", (F.coalesce(F.col("_last"), F.lit(0)) + 1).cast("bigint")
     ).drop("_last")
+
+
+# Findings of the reconciliation, in the order they are checked.
+UNRECORDED = "delivered_not_recorded"
+RECORDED_NO_DELIVERY = "recorded_without_delivery"
+SUCCESS_NOW_BAD = "success_but_latest_bad"
+RETRY_READY = "failed_but_ok_available"
+CONSISTENT = "consistent"
+
+
+def reconcile(deliveries_status: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Audit the ledger against what was delivered, per feed and month.
+
+    ``deliveries_status`` has feed, file_path, received_at, delivery_id and
+    status (one row per distinct delivery). For every feed-month in either
+    input: the number of deliveries, whether any is ok, the status of the
+    latest one, the ledger state, and a finding: delivered but never
+    recorded; recorded but its delivery is not in the landing log; recorded
+    success while the latest delivery is bad; failed while an ok delivery
+    exists; otherwise consistent.
+    """
+    keyed = deliveries_status.withColumn("month_key", month_key(archive_year("file_path"), archive_month("file_path")))
+    delivered = keyed.groupBy("feed", "month_key").agg(
+        F.count(F.lit(1)).alias("n_deliveries"),
+        F.max(F.col("status") == "ok").alias("any_ok"),
+        F.max(F.struct("received_at", "delivery_id", "status")).alias("_latest"),
+    )
+    state = ledger_state(ledger)
+    known = keyed.select("delivery_id").distinct().withColumn("_known", F.lit(True))
+    state = state.join(known, "delivery_id", "left")
+    joined = delivered.join(state, ["feed", "month_key"], "full")
+    latest_status = F.col("_latest.status")
+    finding = (
+        F.when(F.col("status").isNull(), F.lit(UNRECORDED))
+        .when(F.col("delivery_id").isNotNull() & F.col("_known").isNull(), F.lit(RECORDED_NO_DELIVERY))
+        .when((F.col("status") == SUCCESS) & (latest_status != "ok"), F.lit(SUCCESS_NOW_BAD))
+        .when((F.col("status") == FAILED) & F.coalesce(F.col("any_ok"), F.lit(False)), F.lit(RETRY_READY))
+        .otherwise(F.lit(CONSISTENT))
+    )
+    return joined.select(
+        "feed",
+        "month_key",
+        F.coalesce("n_deliveries", F.lit(0)).cast("bigint").alias("n_deliveries"),
+        latest_status.alias("latest_status"),
+        F.col("status").alias("ledger_status"),
+        F.col("attempts").cast("bigint").alias("attempts"),
+        finding.alias("finding"),
+    )

@@ -7,7 +7,7 @@ parsed one by one so that a single odd field never spoils a file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazette.functions.json import is_single_json_value
@@ -233,3 +233,57 @@ def flatten_articles(deliveries: DataFrame) -> DataFrame:
     docs = explode_documents(with_archive_month(classify_payloads(latest_per_path(deliveries))))
     docs = docs.select("file_path", F.col("position").cast("int").alias("position"), "year", "month", "doc")
     return flatten_documents(docs)
+
+
+def redelivery_changes(deliveries: DataFrame) -> DataFrame:
+    """Articles added, removed and changed between a path's two latest ok deliveries.
+
+    For every path with at least two distinct ok deliveries, the latest and
+    the one before it (by ``received_at``, then ``delivery_id``) are
+    flattened, and each side is summarised per article id as a count and a
+    hash of its flat rows; ids are then compared. Rows without an id are
+    compared as one group. A path's documents never leave their deliveries'
+    tasks until the per-id summaries are shuffled on (path, id).
+    """
+    ok = with_archive_month(classify_payloads(distinct_deliveries(deliveries)))
+    order = Window.partitionBy("file_path").orderBy(F.desc("received_at"), F.desc("delivery_id"))
+    # One row per ok delivery of a path: the ranking runs on narrow columns.
+    ranked = (
+        ok.filter(F.col("status") == OK)
+        .select("file_path", "delivery_id", "received_at")
+        .withColumn("_rank", F.row_number().over(order))
+        .filter(F.col("_rank") <= 2)
+    )
+    pairs = ranked.groupBy("file_path").agg(
+        F.max(F.when(F.col("_rank") == 1, F.col("delivery_id"))).alias("latest_delivery_id"),
+        F.max(F.when(F.col("_rank") == 2, F.col("delivery_id"))).alias("previous_delivery_id"),
+    ).filter(F.col("previous_delivery_id").isNotNull())
+    sides = ranked.join(pairs, "file_path", "left_semi").select("file_path", "delivery_id", "_rank")
+    docs = explode_documents(ok.join(sides, ["file_path", "delivery_id"], "left_semi"))
+    flat = flatten_documents(docs.select("file_path", "delivery_id", "doc"))
+    row_hash = F.xxhash64(*[F.col(c) for c in ARTICLE_COLUMNS])
+    per_id = (
+        flat.join(sides, ["file_path", "delivery_id"])
+        .groupBy("file_path", "id", "_rank")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(row_hash.cast("decimal(38,0)")).alias("_h"))
+    )
+    latest = per_id.filter(F.col("_rank") == 1).select("file_path", "id", F.struct("_n", "_h").alias("_new")).alias("l")
+    previous = per_id.filter(F.col("_rank") == 2).select("file_path", "id", F.struct("_n", "_h").alias("_old")).alias("p")
+    same_key = (F.col("l.file_path") == F.col("p.file_path")) & F.col("l.id").eqNullSafe(F.col("p.id"))
+    compared = latest.join(previous, same_key, "full").select(
+        F.coalesce(F.col("l.file_path"), F.col("p.file_path")).alias("file_path"), "_new", "_old"
+    )
+    counts = compared.groupBy("file_path").agg(
+        F.count_if(F.col("_old").isNull()).alias("ids_added"),
+        F.count_if(F.col("_new").isNull()).alias("ids_removed"),
+        F.count_if(F.col("_new").isNotNull() & F.col("_old").isNotNull() & (F.col("_new") != F.col("_old"))).alias(
+            "ids_changed"
+        ),
+        F.count_if(F.col("_new").isNotNull() & (F.col("_new") == F.col("_old"))).alias("ids_same"),
+    )
+    return pairs.join(counts, "file_path", "left").select(
+        "file_path",
+        "previous_delivery_id",
+        "latest_delivery_id",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("ids_added", "ids_removed", "ids_changed", "ids_same")],
+    )

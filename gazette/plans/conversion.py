@@ -253,3 +253,8 @@ def incremental_reconvert(spark: SparkSession, root: str, since: datetime.dateti
     monthly = f"{run_folder(spark, 'reconvert')}/monthly"
     sinks.write_monthly(P.flatten_articles(deliveries.filter(F.col("received_at") <= F.lit(since))), monthly)
     return reconvert_since(spark, deliveries, monthly, since)
+
+
+def redelivery_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per re-delivered path: article ids added, removed, changed and unchanged."""
+    return P.redelivery_changes(read_deliveries(spark, root))

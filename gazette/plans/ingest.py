@@ -295,3 +295,14 @@ def full_archive_refresh(spark: SparkSession, root: str, as_of: datetime.date =
 LAND_PAYLOADS_SQL = _land_sql()
 INGEST_ARCHIVE_MONTHS_SQL = _ingest_sql(DEFAULT_AS_OF)
 LEDGER_AFTER_INGEST_SQL = _ledger_after_sql(DEFAULT_AS_OF)
+
+
+def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed-month: deliveries, latest status, ledger state and a finding."""
+    deliveries = read_deliveries(spark, root)
+    return L.reconcile(
+        P.validate_payloads(deliveries).join(
+            deliveries.select("delivery_id", "feed", "received_at").dropDuplicates(["delivery_id"]), "delivery_id"
+        ),
+        read_ledger(spark, root),
+    )

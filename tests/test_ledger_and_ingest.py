@@ -24,7 +24,7 @@ def ledger(spark, rows):
 
 def deliveries(spark, rows):
     df = spark.createDataFrame(rows, "delivery_id BIGINT, feed STRING, file_path STRING, received_at TIMESTAMP, payload STRING")
-    return df.withColumn("_source_file", F.lit("t")).withColumn("_source_row", F.col("delivery_id"))
+    return df.withColumn("_source_file", F.lit("t")).withColumn("_source_row", F.monotonically_increasing_id())
 
 
 def test_calendar_cuts_at_as_of():
