@@ -21,6 +21,14 @@ NULL_POLICY_THRESHOLD = 0.10
 MAX_NULL_PATTERNS = 100_000
 
 
+def require_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows where every one of ``columns`` is non-NULL (NaN and '' are values)."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return df.filter(cond)
+
+
 def count_missing(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row: ``missing_cells`` over ``columns``, ``rows`` and ``columns``."""
     cols = columns or df.columns

@@ -13,6 +13,7 @@ from pyspark.sql import Window
 
 from gazette.functions.text import headline_words, tokenize
 from gazette.operators.common import broadcast_if_small
+from gazette.operators.quality import require_not_null
 
 MIN_HEADLINES = 1000
 CLOUD_DESKS = 3
@@ -27,7 +28,7 @@ SKETCH_ROWS = 3
 
 def headlines(df: DataFrame, group: str = "news_desk", text: str = "headline_main") -> DataFrame:
     """Rows the text reports read: desk and headline both present."""
-    return df.select(group, text).filter(F.col(group).isNotNull() & F.col(text).isNotNull())
+    return require_not_null(df.select(group, text), [group, text])
 
 
 def headline_tokens(df: DataFrame, text: str = "headline_main") -> DataFrame:

@@ -115,3 +115,22 @@ def test_documents_keep_position_and_repeats(spark):
         (1, "a", 2021, 12),
         (2, None, 2021, 12),
     ]
+
+
+def test_payload_files_round_trip(spark, tmp_path):
+    from gazette.sources import read_payload_files
+
+    # Payload files made up for the test, in the raw archive layout.
+    month = tmp_path / "feedA" / "2022"
+    month.mkdir(parents=True)
+    (month / "01.json").write_text('{"response":{"docs":[{"_id":"a"}]}}')
+    (month / "02.json").write_text("")
+    (month / "03.json").write_text('{"response":{"docs":[{"_id":"z"},{"_id')
+    (month / "04.json").write_text('{\n  "response": {"docs": [{"_id": "b"},\n {"_id": "c"}]}\n}\n')
+    files = read_payload_files(spark, f"{tmp_path}/*/*/*.json")
+    got = {(r["month"], r["status"], r["n_docs"]) for r in P.validate_payloads(files).collect()}
+    assert got == {(1, "ok", 1), (2, "malformed", 0), (3, "malformed", 0), (4, "ok", 2)}
+    assert {r["feed"] for r in files.collect()} == {"feedA"}
+    flat = P.flatten_articles(files).collect()
+    assert sorted(r["id"] for r in flat) == ["a", "b", "c"]
+    assert read_payload_files(spark, f"{tmp_path}/none/*/*.json").count() == 0
