@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest row count of a small side that is shipped to every executor instead
-# of shuffling the large side. The rows involved are narrow keys.
-BROADCAST_MAX_ROWS = 2_000_000
+# of shuffling the large side. The rows involved are narrow keys (a path and a
+# row number, about 100 bytes), so the bound keeps a broadcast near 100 MB.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
