@@ -113,6 +113,12 @@ def sample_groups(candidates: DataFrame, seed: int, group: str = "news_desk", k:
     return ranked.filter((F.col("_n") >= k) & (F.col("_r") <= k)).select(group)
 
 
+def _at_least(count, share: float, total):
+    """count >= share * total, in exact decimal arithmetic."""
+    exact = F.lit(str(share)).cast("decimal(20,10)")
+    return count.cast("decimal(38,10)") >= exact * total.cast("decimal(38,10)")
+
+
 def heavy_terms(
     df: DataFrame,
     group: str = "news_desk",
@@ -141,21 +147,23 @@ def heavy_terms(
         *[F.pmod(F.xxhash64(F.lit(r), "word"), F.lit(buckets)).alias(f"_b{r}") for r in range(rows)],
     )
     totals = words.groupBy(group).agg(F.count(F.lit(1)).alias("total"))
-    heavy = None
+    # All hash rows are counted in one aggregate keyed by (desk, row, bucket).
+    per_bucket = hashed.select(
+        group, F.posexplode(F.array(*[F.col(f"_b{r}") for r in range(rows)])).alias("_row", "_bucket")
+    ).groupBy(group, "_row", "_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    # At most 1/support buckets per desk and row can be heavy.
+    hot = broadcast_if_small(
+        per_bucket.join(totals, group)
+        .filter(_at_least(F.col("_c"), support, F.col("total")))
+        .select(group, "_row", "_bucket")
+    )
+    heavy = hashed
     for r in range(rows):
-        b = f"_b{r}"
-        counts = hashed.groupBy(group, b).agg(F.count(F.lit(1)).alias("_c"))
-        hot = (
-            counts.join(totals, group)
-            .filter(F.col("_c") >= F.lit(support) * F.col("total"))
-            .select(group, b)
-        )
-        # At most 1/support buckets per desk and row can be heavy.
-        hot = broadcast_if_small(hot)
-        heavy = (hashed if heavy is None else heavy).join(hot, [group, b], "left_semi")
+        in_row = hot.filter(F.col("_row") == r).select(group, F.col("_bucket").alias(f"_b{r}"))
+        heavy = heavy.join(in_row, [group, f"_b{r}"], "left_semi")
     exact = heavy.groupBy(group, "word").agg(F.count(F.lit(1)).alias("est"))
     return (
         exact.join(totals, group)
-        .filter(F.col("est") >= F.lit(support) * F.col("total"))
+        .filter(_at_least(F.col("est"), support, F.col("total")))
         .select(group, "word", F.col("est").cast("bigint"), F.col("total").cast("bigint"))
     )

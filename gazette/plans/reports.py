@@ -239,6 +239,13 @@ def word_cloud_terms(
     return T.top_terms(counts.join(F.broadcast(chosen), "news_desk", "left_semi"), k=words)
 
 
+APPROX_TOP_TERMS_PER_DESK_SQL = f"""
+WITH c AS ({_ELIGIBLE_COUNTS_SQL}), t AS (SELECT news_desk, sum(n) AS total FROM c GROUP BY news_desk)
+SELECT c.news_desk, c.word, c.n AS est, t.total::BIGINT AS total
+FROM c JOIN t USING (news_desk) WHERE c.n >= 0.01 * t.total
+"""
+
+
 def approx_top_terms_per_desk(spark: SparkSession, root: str) -> DataFrame:
     """Frequent headline words (at least 1% of the desk's words) per eligible desk."""
     return T.heavy_terms(read_articles(spark, root))

@@ -69,7 +69,13 @@ def test_keep_latest_keys(spark, sf):
     assert_same(keep_latest_keys(spark, root), root, cleaning.KEEP_LATEST_KEYS_SQL)
 
 
-@pytest.mark.parametrize("job,sql", [(reports.sample_desks, reports.SAMPLE_DESKS_SQL), (reports.word_cloud_terms, reports.WORD_CLOUD_TERMS_SQL), (reports.top_word_per_desk, reports.TOP_WORD_PER_DESK_SQL)], ids=["sample", "cloud", "top_word"])
+@pytest.mark.parametrize("job,sql", [
+        (reports.sample_desks, reports.SAMPLE_DESKS_SQL),
+        (reports.word_cloud_terms, reports.WORD_CLOUD_TERMS_SQL),
+        (reports.top_word_per_desk, reports.TOP_WORD_PER_DESK_SQL),
+        (reports.approx_top_terms_per_desk, reports.APPROX_TOP_TERMS_PER_DESK_SQL),
+    ],
+    ids=["sample", "cloud", "top_word", "heavy_terms"],)
 def test_text_reports_at_larger_scale(spark, job, sql):
     root = data_root("sf0.1")
     assert assert_same(job(spark, root), root, sql) > 0
