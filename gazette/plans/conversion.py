@@ -28,7 +28,7 @@ def validate_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _validated_sql(source: str) -> str:
-    """Reference SQL: one status row per delivery row of ``source``."""
+    """Expected-result SQL: one status row per delivery row of ``source``."""
     return f"""
 SELECT delivery_id, feed, file_path, received_at, payload,
        TRY_CAST(regexp_extract(file_path, '(\\d{{4}})/(\\d{{2}})\\.json$', 1) AS INTEGER) AS year,

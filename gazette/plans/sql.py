@@ -1,6 +1,6 @@
-"""Pieces shared by the reference SQL of the jobs (DuckDB dialect).
+"""Pieces shared by the expected-result SQL of the jobs (DuckDB dialect).
 
-The reference SQL states what a job returns over the same tables, registered
+The expected-result SQL states what a job returns over the same tables, registered
 as views under their table names; the tests run it with DuckDB and compare.
 """
 

@@ -15,7 +15,7 @@ KEYWORD = T.StructType(
 KEYWORDS = T.ArrayType(KEYWORD)
 
 # The 22 flat article columns, in table order. The null policy visits them in
-# this order, so the order is part of the contract of the table.
+# this order, so the order is part of the table's definition.
 ARTICLE_COLUMNS = [
     "id",
     "web_url",

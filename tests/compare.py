@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB's answer to the reference SQL."""
+"""Compare a Spark result with DuckDB's answer to the expected-result SQL."""
 
 from __future__ import annotations
 

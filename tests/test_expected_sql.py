@@ -1,4 +1,4 @@
-"""Each job against DuckDB's answer to its reference SQL, at two scales."""
+"""Each job against DuckDB's answer to its expected-result SQL."""
 
 import pytest
 
@@ -54,7 +54,7 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf, job, sql):
+def test_matches_expected_sql(spark, sf, job, sql):
     root = data_root(sf)
     assert_same(job(spark, root), root, sql)
 
