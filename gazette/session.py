@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,15 +37,19 @@ def shared_folder(spark: SparkSession) -> str:
 
     Jobs that must cut lineage or write intermediate tables put them here, so
     every executor sees the same files and a lost executor loses nothing.
+    When it is unset, a session in local mode (where all executors share one
+    machine) gets a fresh folder of its own; any other session must name one.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every "
-            "executor can read and write"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder that every "
+                "executor can read and write"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="gazette-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
