@@ -201,3 +201,42 @@ def reconcile(deliveries_status: DataFrame, ledger: DataFrame) -> DataFrame:
         F.col("attempts").cast("bigint").alias("attempts"),
         finding.alias("finding"),
     )
+
+
+def delivery_lateness(deliveries_status: DataFrame) -> DataFrame:
+    """How long after each archive month ended its first ok payload arrived.
+
+    ``deliveries_status`` has feed, file_path, received_at and status (one
+    row per distinct delivery). One row per feed-month with any delivery:
+    the month's end (first instant of the next month), the first arrival,
+    the first ok arrival (NULL if none yet), the days from month end to the
+    first ok arrival, and the number of deliveries before it.
+    """
+    keyed = deliveries_status.select(
+        "feed",
+        month_key(archive_year("file_path"), archive_month("file_path")).alias("month_key"),
+        F.add_months(F.make_date(archive_year("file_path"), archive_month("file_path"), F.lit(1)), 1).alias("_end"),
+        F.col("received_at").cast("timestamp").alias("received_at"),
+        (F.col("status") == "ok").alias("_ok"),
+    )
+    per_month = keyed.groupBy("feed", "month_key", "_end").agg(
+        F.min("received_at").alias("first_received_at"),
+        F.min(F.when(F.col("_ok"), F.col("received_at"))).alias("first_ok_at"),
+    )
+    before = keyed.join(per_month.select("feed", "month_key", "first_ok_at"), ["feed", "month_key"]).groupBy(
+        "feed", "month_key"
+    ).agg(
+        F.count_if(F.col("first_ok_at").isNull() | (F.col("received_at") < F.col("first_ok_at"))).alias("_before")
+    )
+    return per_month.join(before, ["feed", "month_key"]).select(
+        "feed",
+        "month_key",
+        F.col("_end").cast("timestamp").alias("month_end"),
+        "first_received_at",
+        "first_ok_at",
+        (
+            (F.unix_micros(F.col("first_ok_at")) - F.unix_micros(F.col("_end").cast("timestamp"))).cast("double")
+            / F.lit(86_400_000_000.0)
+        ).alias("days_late"),
+        F.col("_before").cast("bigint").alias("deliveries_before_ok"),
+    )

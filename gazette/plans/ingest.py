@@ -306,3 +306,36 @@ def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         ),
         read_ledger(spark, root),
     )
+
+
+def late_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed-month: when its first ok payload arrived relative to the month's end."""
+    deliveries = read_deliveries(spark, root)
+    status = P.validate_payloads(deliveries).join(
+        deliveries.select("delivery_id", "feed", "received_at").dropDuplicates(["delivery_id"]), "delivery_id"
+    )
+    return L.delivery_lateness(status)
+
+
+LATE_DELIVERIES_SQL_TEMPLATE = """
+WITH st AS (SELECT DISTINCT delivery_id, feed, file_path, received_at, year, month, status FROM ({validated})),
+k AS (SELECT feed, year || '-' || lpad(month::VARCHAR, 2, '0') AS month_key,
+             (make_date(year, month, 1) + INTERVAL 1 MONTH)::TIMESTAMP AS month_end, received_at, status = 'ok' AS ok
+      FROM st),
+m AS (SELECT feed, month_key, month_end, min(received_at) AS first_received_at,
+             min(received_at) FILTER (WHERE ok) AS first_ok_at FROM k GROUP BY ALL)
+SELECT m.feed, m.month_key, m.month_end, m.first_received_at, m.first_ok_at,
+       (epoch_us(m.first_ok_at) - epoch_us(m.month_end)) / 86400000000.0 AS days_late,
+       (SELECT count(*) FROM k WHERE k.feed = m.feed AND k.month_key = m.month_key
+          AND (m.first_ok_at IS NULL OR k.received_at < m.first_ok_at))::BIGINT AS deliveries_before_ok
+FROM m
+"""
+
+
+def _late_sql() -> str:
+    from gazette.plans.conversion import _validated_sql
+
+    return LATE_DELIVERIES_SQL_TEMPLATE.replace("{validated}", _validated_sql("deliveries"))
+
+
+LATE_DELIVERIES_SQL = _late_sql()

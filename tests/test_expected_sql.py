@@ -49,6 +49,7 @@ CASES = [
     (ingest.land_payloads, ingest.LAND_PAYLOADS_SQL),
     (ingest.ingest_archive_months, ingest.INGEST_ARCHIVE_MONTHS_SQL),
     (ingest.ledger_after_ingest, ingest.LEDGER_AFTER_INGEST_SQL),
+    (ingest.late_deliveries, ingest.LATE_DELIVERIES_SQL),
 ]
 
 

@@ -151,3 +151,22 @@ def test_approx_median_rank_bound(spark):
     ranks = [i + 1 for i, v in enumerate(ordered) if v == row["approx_median"]]
     assert row["n"] == n and any(abs(r - mid) <= tol for r in ranks)
     assert df.filter(F.col("word_count") == row["approx_median"]).count() > 0
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_results_do_not_depend_on_partitioning(spark, parts):
+    from gazette.operators import quality as Q
+    from gazette.sources import read_articles
+    from tests.conftest import data_root
+
+    base = read_articles(spark, data_root("odd"))
+    spread = base.repartition(parts)
+
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    assert rows(T.top_term(T.term_counts(base))) == rows(T.top_term(T.term_counts(spread)))
+    assert rows(A.monthly_counts(base)) == rows(A.monthly_counts(spread))
+    keys = ["id", "pub_date", "web_url", "year", "month"]
+    assert rows(Q.keep_latest(base).select(*keys)) == rows(Q.keep_latest(spread).select(*keys))
+    assert rows(T.top_terms(T.term_counts(base))) == rows(T.top_terms(T.term_counts(spread)))
