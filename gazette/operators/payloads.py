@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gazette.functions.json import is_single_json_value
 from gazette.functions.paths import archive_month, archive_year
 from gazette.operators.common import broadcast_if_small
 from gazette.schemas import ARTICLE_COLUMNS, KEYWORDS
@@ -27,6 +26,7 @@ STATUSES = [MALFORMED, MISSING_RESPONSE, MISSING_DOCS, EMPTY, OK]
 # One parse of the payload yields the documents as JSON text; a field of the
 # wrong type becomes NULL without failing the record.
 _ENVELOPE = "response STRUCT<docs: ARRAY<STRING>>"
+_WRAPPED = f"ARRAY<STRUCT<{_ENVELOPE.replace(' STRUCT', ': STRUCT')}>>"
 
 # Columns that identify one physical delivery row (see ``sources.tables``).
 ROW_IDENTITY = ["_source_file", "_source_row"]
@@ -46,14 +46,19 @@ def classify_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     the documents of ok payloads and is 0 for every other status.
     """
     df = spread(df)
-    envelope = F.from_json(F.col(payload), _ENVELOPE)
+    # One parse of the payload wrapped in brackets: text that is not exactly
+    # one JSON value (empty, cut off, or followed by more text) does not give
+    # an array of one element, and that element is the envelope.
+    wrapped = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit("]")), _WRAPPED)
+    single = F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    envelope = F.get(wrapped, 0)
     docs = envelope["response"]["docs"]
     # A response that is present but not an object is not "missing".
     response_present = envelope["response"].isNotNull() | F.get_json_object(
         F.col(payload), "$.response"
     ).isNotNull()
     status = (
-        F.when(~is_single_json_value(F.col(payload)), F.lit(MALFORMED))
+        F.when(~single, F.lit(MALFORMED))
         .when(docs.isNotNull() & (F.size(docs) != F.size(F.array_compact(docs))), F.lit(MALFORMED))
         .when(~response_present, F.lit(MISSING_RESPONSE))
         .when(docs.isNull(), F.lit(MISSING_DOCS))
