@@ -79,3 +79,52 @@ def test_payload_documents_match_duckdb_parse(spark):
     want = {(r.file_path, r.position): (r.id, json.loads(r.doc_text)) for r in duckdb_answer(root, sql).itertuples()}
     got = {(r["file_path"], r["position"]): (r["doc_id"], json.loads(r["doc"])) for r in conversion.payload_documents(spark, root).collect()}
     assert got == want
+
+
+def test_curation_on_the_table_matches_a_plain_replay(spark):
+    root = data_root("sf0.01")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    frame = con.execute(
+        f"SELECT *, timezone('UTC', try_strptime(pub_date, '%Y-%m-%dT%H:%M:%S%z')) AS pub_ts FROM '{root}/archive_articles.parquet'"
+    ).df()
+    nulls = frame[ARTICLE_COLUMNS].isna()
+    live = frame.index
+    dropped = []
+    for c in ARTICLE_COLUMNS:
+        n = int(nulls.loc[live, c].sum())
+        if n and n / len(live) > 0.10:
+            dropped.append(c)
+        elif n:
+            live = live[~nulls.loc[live, c].values]
+    kept = frame.loc[live]
+    kept = kept[kept["pub_ts"].notna()]
+    expected = {}
+    for row in kept.itertuples():
+        best = expected.get(row.id)
+        key = (row.pub_ts, row.web_url)
+        if best is None or key[0] > best[0] or (key[0] == best[0] and key[1] < best[1]):
+            expected[row.id] = key
+    curated = cleaning.curate_articles(spark, root)
+    assert [c for c in ARTICLE_COLUMNS if c not in dropped] == curated.columns
+    got = {r["id"]: (r["pub_date"], r["web_url"]) for r in curated.select("id", "pub_date", "web_url").collect()}
+    assert curated.count() == len(got) == len(expected)
+    assert {k: (str(v[0])[:19], v[1]) for k, v in got.items()} == {k: (str(v[0])[:19], v[1]) for k, v in expected.items()}
+
+
+def test_approximate_median_rank_on_the_table(spark):
+    from gazette.plans import reports
+
+    root = data_root("sf0.1")
+    values = duckdb.connect().execute(
+        f"SELECT news_desk, list(word_count ORDER BY word_count) FROM '{root}/archive_articles.parquet' "
+        "WHERE news_desk IS NOT NULL AND word_count IS NOT NULL GROUP BY news_desk"
+    ).fetchall()
+    got = {r["news_desk"]: (r["n"], r["approx_median"]) for r in reports.approx_median_word_count_by_desk(spark, root).collect()}
+    assert set(got) == {d for d, _ in values}
+    for desk, ordered in values:
+        n, median = got[desk]
+        assert n == len(ordered)
+        middle, slack = -(-n // 2), max(1, n // 100)
+        ranks = [i + 1 for i, v in enumerate(ordered) if v == median]
+        assert any(abs(r - middle) <= slack for r in ranks), desk
