@@ -158,7 +158,9 @@ def ingest(
     """
     ledger = spark.read.schema(LEDGER).parquet(ledger_folder)
     attempts = plan_attempts(deliveries, ledger, as_of, start_year, end_year, retry_failed)
-    attempts.select(*OUTCOME_COLUMNS, "file_path", "received_at", "payload").write.mode("errorifexists").parquet(
+    # Only payloads that will be landed are kept with the outcomes.
+    landable = F.when(F.col("status") == P.OK, F.col("payload")).alias("payload")
+    attempts.select(*OUTCOME_COLUMNS, "file_path", "received_at", landable).write.mode("errorifexists").parquet(
         f"{run}/outcomes"
     )
     outcomes = spark.read.parquet(f"{run}/outcomes")

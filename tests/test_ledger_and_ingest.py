@@ -1,7 +1,6 @@
 """Ledger state, pending months, manifest import, ingest reruns and sinks."""
 
 import datetime
-import os
 import tempfile
 
 from pyspark.sql import functions as F
