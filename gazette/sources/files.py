@@ -1,4 +1,7 @@
-"""Reader for payload files in the raw archive layout ``<root>/<feed>/<YYYY>/<MM>.json``.
+"""Readers for files outside the archive tables: raw payload files and
+monthly article files written by other tools.
+
+Payload files use the raw archive layout ``<root>/<feed>/<YYYY>/<MM>.json``.
 
 Each file is one JSON value, read whole (a payload may span many lines).
 Spark's file readers produce no row for a zero-byte file, so those are
@@ -8,11 +11,14 @@ envelope check reports as malformed.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazette.schemas import DELIVERY
+from gazette.schemas import ARTICLE, ARTICLE_PARTITIONED, DELIVERY
 
 _FEED = r"([^/]+)/\d{4}/\d{2}\.json$"
 _COLUMNS = ["delivery_id", "feed", "file_path", "received_at", "payload", "_source_file", "_source_row"]
@@ -61,3 +67,44 @@ def read_payload_files(spark: SparkSession, pattern: str) -> DataFrame:
         "_source_file", F.lit(None).cast("timestamp").alias("received_at"), F.lit("").alias("payload")
     )
     return _as_deliveries(read.unionByName(missing)).select(*_COLUMNS)
+
+
+_MONTH_FILE = re.compile(r"(\d{4})-(\d{2})\.parquet/?$")
+
+
+def read_month_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Article rows from monthly files written one per month by other tools.
+
+    Such files are named ``YYYY-MM.parquet`` and their column types may
+    differ from month to month (an all-NULL column stored without a type,
+    whole numbers stored as floats), which a single Parquet scan refuses.
+    Each file is read on its own, cast to the declared article schema
+    (absent columns become NULL) and the months are unioned; year and month
+    come from the file name. The plan has one branch per month file, a
+    number bounded by the archive's calendar, not by its size.
+    """
+    frames = []
+    for path in paths:
+        found = _MONTH_FILE.search(path)
+        if not found:
+            raise ValueError(f"not a monthly article file (YYYY-MM.parquet): {path}")
+        df = spark.read.parquet(path)
+        types = dict(df.dtypes)
+        columns = []
+        for field in ARTICLE.fields:
+            if field.name not in types:
+                columns.append(F.lit(None).cast(field.dataType).alias(field.name))
+            elif types[field.name] == field.dataType.simpleString():
+                columns.append(F.col(field.name))
+            else:
+                columns.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        frames.append(
+            df.select(
+                *columns,
+                F.lit(int(found.group(1))).alias("year"),
+                F.lit(int(found.group(2))).alias("month"),
+            )
+        )
+    if not frames:
+        return spark.createDataFrame([], ARTICLE_PARTITIONED)
+    return reduce(DataFrame.unionByName, frames)

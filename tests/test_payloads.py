@@ -134,3 +134,19 @@ def test_payload_files_round_trip(spark, tmp_path):
     flat = P.flatten_articles(files).collect()
     assert sorted(r["id"] for r in flat) == ["a", "b", "c"]
     assert read_payload_files(spark, f"{tmp_path}/none/*/*.json").count() == 0
+
+
+def test_month_files_with_drifting_types(spark, tmp_path):
+    import pandas as pd
+
+    from gazette.sources import read_month_files
+
+    # Monthly files made up for the test: word_count as floats in one month,
+    # as integers in the other, and a column that holds only NULLs.
+    pd.DataFrame({"id": ["a", "b"], "word_count": [10.0, None], "language": [None, None]}).to_parquet(tmp_path / "2021-01.parquet")
+    pd.DataFrame({"id": ["c"], "word_count": [7], "news_desk": ["X"]}).to_parquet(tmp_path / "2021-02.parquet")
+    rows = read_month_files(spark, [str(tmp_path / "2021-01.parquet"), str(tmp_path / "2021-02.parquet")])
+    assert rows.columns == ARTICLE_COLUMNS + ["year", "month"]
+    got = sorted((r["id"], r["word_count"], r["news_desk"], r["month"]) for r in rows.collect())
+    assert got == [("a", 10, None, 1), ("b", None, None, 1), ("c", 7, "X", 2)]
+    assert dict(rows.dtypes)["word_count"] == "bigint"
