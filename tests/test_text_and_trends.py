@@ -170,3 +170,19 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     keys = ["id", "pub_date", "web_url", "year", "month"]
     assert rows(Q.keep_latest(base).select(*keys)) == rows(Q.keep_latest(spread).select(*keys))
     assert rows(T.top_terms(T.term_counts(base))) == rows(T.top_terms(T.term_counts(spread)))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
+def test_matrix_preserves_desk_totals(spark, sf):
+    from gazette.sources import read_articles
+    from tests.conftest import data_root
+
+    counts = A.monthly_counts(read_articles(spark, data_root(sf)))
+    top = A.top_groups(counts)
+    matrix = A.volume_matrix(counts, top)
+    sums = {r[0]: r[1] for r in matrix.groupBy("news_desk").agg(F.sum("article_count")).collect()}
+    assert sums == {r["news_desk"]: r["total"] for r in top.collect()}
+    months = matrix.select("month").distinct().count()
+    assert matrix.count() == months * top.count()
+    wide = A.volume_matrix_wide(matrix)
+    assert wide.count() == top.count() and len(wide.columns) == months + 1
