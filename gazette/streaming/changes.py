@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write (or rewrite) the change set of one micro-batch."""
-    df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root}/batch={batch_id}")
 
 
 def read_batches(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:

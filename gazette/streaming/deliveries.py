@@ -8,6 +8,8 @@ folders are keyed by batch id and overwritten on replay.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from gazette.functions.paths import archive_month, archive_year, month_key
 from gazette.operators import ledger as L
 from gazette.operators import payloads as P
 from gazette.operators import sinks
-from gazette.schemas import ARTICLE_COLUMNS, DELIVERY, LEDGER
+from gazette.schemas import ARTICLE, ARTICLE_COLUMNS, DELIVERY, LEDGER
 from gazette.session import run_folder
 from gazette.sources import read_ledger
 from gazette.streaming.changes import latest_per_key, read_batches, run_available, write_batch
@@ -39,12 +41,14 @@ def delivery_stream(spark: SparkSession, folder: str, pattern: str = "*", files_
 
 
 class _Converter:
-    """Per-batch step: flatten each path's newest delivery, record it in the index."""
+    """Per-batch step: flatten each path's newest delivery, record it in the
+    index, and rewrite the monthly folder for the months the batch touched."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.rows = f"{folder}/rows"
         self.index = f"{folder}/index"
+        self.monthly = f"{folder}/monthly"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         latest = P.latest_per_path(batch)
@@ -61,19 +65,44 @@ class _Converter:
         flat = P.flatten_documents(
             docs.select("file_path", F.col("position").cast("int").alias("position"), "year", "month", "delivery_id", "doc")
         )
-        write_batch(flat, self.rows, batch_id)
+        write_batch(flat, self.rows, batch_id, ["year", "month"])
         write_batch(latest.select("file_path", *_ORDER), self.index, batch_id)
+        # The months this batch touched: a short list bounded by the calendar.
+        touched = P.with_archive_month(latest.select("file_path")).select("year", "month").distinct().collect()
         latest.unpersist()
-
-
-def converted_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Current rows: those of each path's newest delivery (none if it was not ok)."""
-    index = latest_per_key(read_batches(spark, f"{folder}/index"), ["file_path"]).select("file_path", "delivery_id")
-    rows = read_batches(spark, f"{folder}/rows")
-    if rows is None:
-        return None
-    live = rows.join(index, ["file_path", "delivery_id"], "left_semi")
-    return live.select("file_path", "position", "year", "month", *ARTICLE_COLUMNS)
+        if touched:
+            in_months = reduce(
+                lambda a, b: a | b, [(F.col("year") == r["year"]) & (F.col("month") == r["month"]) for r in touched]
+            )
+            live = self.current_rows(before=batch_id + 1, months=in_months)
+            if live is not None:
+                sinks.write_monthly(live, self.monthly)
+                # A touched month left without rows is overwritten empty.
+                kept = {(r["year"], r["month"]) for r in live.select("year", "month").distinct().collect()}
+                for r in touched:
+                    if (r["year"], r["month"]) not in kept:
+                        empty = self.spark.createDataFrame([], ARTICLE)
+                        empty.write.mode("overwrite").parquet(f"{self.monthly}/year={r['year']}/month={r['month']}")
+
+    def current_rows(self, before: int | None = None, months=None) -> DataFrame | None:
+        """Rows of each path's newest delivery, optionally for some months only."""
+        index = latest_per_key(read_batches(self.spark, self.index, before=before), ["file_path"])
+        rows = read_batches(self.spark, self.rows, before=before)
+        if rows is None:
+            return None
+        if months is not None:
+            rows = rows.filter(months)
+        live = rows.join(index.select("file_path", "delivery_id"), ["file_path", "delivery_id"], "left_semi")
+        return live.select("file_path", "position", "year", "month", *ARTICLE_COLUMNS)
+
+
+def converted_rows(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Current rows: those of each path's newest delivery (none if it was not ok).
+
+    The same rows, without path and position, are kept in ``folder/monthly``
+    partitioned by year and month.
+    """
+    return _Converter(spark, folder).current_rows()
 
 
 def convert_stream(spark: SparkSession, source: DataFrame, folder: str) -> DataFrame:

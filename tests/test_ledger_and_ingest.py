@@ -158,6 +158,9 @@ def test_delivery_streams_follow_redeliveries(spark):
     later.write.parquet(f"{src}/b2")
     rows = SD.convert_stream(spark, SD.delivery_stream(spark, f"{src}/*", "*.parquet"), folder).collect()
     assert [(r["file_path"], r["id"]) for r in rows] == [("raw/f/2022/02.json", "a")]
+    # The monthly folder follows: January's only file turned bad, so it is empty.
+    monthly = sinks.read_monthly(spark, f"{folder}/monthly").collect()
+    assert sorted((r["month"], r["id"]) for r in monthly) == [(2, "a")]
     start = ledger(spark, [("f", "2022-02", 1, "failed", None, T0)])
     state = SD.ingest_stream(spark, SD.delivery_stream(spark, f"{src}/*", "*.parquet"), start, tempfile.mkdtemp(dir="/tmp"))
     got = {r["month_key"]: (r["status"], r["attempts"], r["landed_delivery_id"]) for r in state.collect()}
