@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from gazette.functions.paths import archive_month, archive_year
 from gazette.operators.common import broadcast_if_small
 from gazette.schemas import ARTICLE_COLUMNS, KEYWORDS
-from gazette.sources.tables import spread
 
 # Statuses, in the order the checks run; the first failing check wins.
 MALFORMED = "malformed"
@@ -45,7 +44,6 @@ def classify_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     ``docs`` list; empty: ``docs`` is ``[]``; otherwise ok. ``n_docs`` counts
     the documents of ok payloads and is 0 for every other status.
     """
-    df = spread(df)
     # One parse of the payload wrapped in brackets: text that is not exactly
     # one JSON value (empty, cut off, or followed by more text) does not give
     # an array of one element, and that element is the envelope.

@@ -17,7 +17,8 @@ def spread(df: DataFrame) -> DataFrame:
 
     Payload parsing is CPU-bound per row; a table stored as one large row
     group would otherwise be parsed by a single task. Large inputs already
-    come in many splits and pass through unchanged.
+    come in many splits and pass through unchanged. Call it on a bare scan:
+    its partition count is then known without running anything.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -52,7 +53,7 @@ def read_deliveries(spark: SparkSession, root: str, name: str = "deliveries") ->
         F.col("_metadata.file_path").alias("_source_file"),
         F.col("_metadata.row_index").alias("_source_row"),
     )
-    return df
+    return spread(df)
 
 
 def read_ledger(spark: SparkSession, root: str, name: str = "ingest_ledger") -> DataFrame:
