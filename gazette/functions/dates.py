@@ -25,6 +25,20 @@ def parse_pub_date(col: Column | str) -> Column:
 
 
 def month_start(ts: Column | str) -> Column:
-    """DATE of the first day of the UTC month of a timestamp."""
+    """DATE of the first day of the UTC month of a timestamp.
+
+    Computed from epoch seconds, so it does not depend on the session's
+    time zone.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.trunc(F.to_date(c), "month")
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(c) / F.lit(86400)).cast("int"))
+    return F.trunc(utc_day, "month")
+
+
+def wall_clock(moment) -> Column:
+    """A TIMESTAMP_NTZ literal for a naive datetime, read as written.
+
+    Delivery and ledger times are stored without a zone, so cut-offs are
+    compared as wall-clock values, whatever the session or process zone.
+    """
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

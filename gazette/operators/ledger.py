@@ -12,6 +12,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gazette.functions.dates import wall_clock
 from gazette.functions.paths import archive_month, archive_year, month_key
 from gazette.operators.common import broadcast_if_small
 
@@ -71,7 +72,7 @@ def end_of_day(as_of: datetime.date) -> datetime.datetime:
 
 def delivered_months(deliveries: DataFrame, as_of: datetime.date) -> DataFrame:
     """Distinct (feed, month_key) with a delivery received by the end of ``as_of``."""
-    dated = deliveries.filter(F.col("received_at") < F.lit(end_of_day(as_of)))
+    dated = deliveries.filter(F.col("received_at") < wall_clock(end_of_day(as_of)))
     return dated.select(
         "feed", month_key(archive_year("file_path"), archive_month("file_path")).alias("month_key")
     ).distinct()
@@ -136,7 +137,7 @@ def next_attempts(
     columns (payload included) for the caller to validate.
     """
     pending = pending_months(deliveries, ledger, as_of, start_year, end_year, retry_failed).filter("has_delivery")
-    received = deliveries.filter(F.col("received_at") < F.lit(end_of_day(as_of))).withColumn(
+    received = deliveries.filter(F.col("received_at") < wall_clock(end_of_day(as_of))).withColumn(
         "month_key", month_key(archive_year("file_path"), archive_month("file_path"))
     )
     meta = received.select("feed", "month_key", "received_at", "delivery_id", "_source_file", "_source_row")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gazette.functions.dates import parse_pub_date
+from gazette.functions.dates import month_start, parse_pub_date
 
 NULL_POLICY_THRESHOLD = 0.10
 
@@ -294,7 +294,7 @@ def cast_pub_date(df: DataFrame, col: str = "pub_date", strict: bool = True) ->
 
 def misfiled_articles(df: DataFrame) -> DataFrame:
     """Rows whose UTC publication month differs from the file month."""
-    pub_month = F.trunc(F.to_date(parse_pub_date("pub_date")), "month")
+    pub_month = month_start(parse_pub_date("pub_date"))
     file_month = F.make_date(F.col("year"), F.col("month"), F.lit(1))
     return df.select(
         "id", "web_url", "pub_date", pub_month.alias("pub_month"), file_month.alias("file_month")

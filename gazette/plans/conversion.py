@@ -11,6 +11,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gazette.functions.dates import wall_clock
 from gazette.functions.paths import archive_month, archive_year
 from gazette.operators import payloads as P
 from gazette.operators import sinks
@@ -224,7 +225,7 @@ def reconvert_since(spark: SparkSession, deliveries: DataFrame, monthly: str, si
     path), and only its partition is overwritten; a month with no ok file is
     neither written nor deleted. Returns files and rows per affected month.
     """
-    months = deliveries.filter(F.col("received_at") > F.lit(since)).select(
+    months = deliveries.filter(F.col("received_at") > wall_clock(since)).select(
         archive_year("file_path").alias("year"), archive_month("file_path").alias("month")
     ).distinct()
     # The affected months are a short list bounded by the calendar.
@@ -251,7 +252,7 @@ def incremental_reconvert(spark: SparkSession, root: str, since: datetime.dateti
     touched by later deliveries."""
     deliveries = read_deliveries(spark, root)
     monthly = f"{run_folder(spark, 'reconvert')}/monthly"
-    sinks.write_monthly(P.flatten_articles(deliveries.filter(F.col("received_at") <= F.lit(since))), monthly)
+    sinks.write_monthly(P.flatten_articles(deliveries.filter(F.col("received_at") <= wall_clock(since))), monthly)
     return reconvert_since(spark, deliveries, monthly, since)
 
 

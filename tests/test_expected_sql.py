@@ -80,3 +80,15 @@ def test_keep_latest_keys(spark, sf):
 def test_text_reports_at_larger_scale(spark, job, sql):
     root = data_root("sf0.1")
     assert assert_same(job(spark, root), root, sql) > 0
+
+
+def test_months_do_not_depend_on_the_session_time_zone(spark):
+    root = data_root("sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(reports.monthly_desk_counts(spark, root), root, reports.MONTHLY_DESK_COUNTS_SQL)
+        assert_same(cleaning.misfiled_articles(spark, root), root, cleaning.MISFILED_ARTICLES_SQL)
+        assert_same(ingest.pending_months(spark, root), root, ingest.PENDING_MONTHS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
