@@ -217,7 +217,7 @@ def delivery_lateness(deliveries_status: DataFrame) -> DataFrame:
         "feed",
         month_key(archive_year("file_path"), archive_month("file_path")).alias("month_key"),
         F.add_months(F.make_date(archive_year("file_path"), archive_month("file_path"), F.lit(1)), 1).alias("_end"),
-        F.col("received_at").cast("timestamp").alias("received_at"),
+        F.col("received_at").cast("timestamp_ntz").alias("received_at"),
         (F.col("status") == "ok").alias("_ok"),
     )
     per_month = keyed.groupBy("feed", "month_key", "_end").agg(
@@ -232,11 +232,12 @@ def delivery_lateness(deliveries_status: DataFrame) -> DataFrame:
     return per_month.join(before, ["feed", "month_key"]).select(
         "feed",
         "month_key",
-        F.col("_end").cast("timestamp").alias("month_end"),
+        F.col("_end").cast("timestamp_ntz").alias("month_end"),
         "first_received_at",
         "first_ok_at",
+        # Wall-clock difference: delivery times are stored without a zone.
         (
-            (F.unix_micros(F.col("first_ok_at")) - F.unix_micros(F.col("_end").cast("timestamp"))).cast("double")
+            F.timestamp_diff("MICROSECOND", F.col("_end").cast("timestamp_ntz"), F.col("first_ok_at")).cast("double")
             / F.lit(86_400_000_000.0)
         ).alias("days_late"),
         F.col("_before").cast("bigint").alias("deliveries_before_ok"),

@@ -90,5 +90,7 @@ def test_months_do_not_depend_on_the_session_time_zone(spark):
         assert_same(reports.monthly_desk_counts(spark, root), root, reports.MONTHLY_DESK_COUNTS_SQL)
         assert_same(cleaning.misfiled_articles(spark, root), root, cleaning.MISFILED_ARTICLES_SQL)
         assert_same(ingest.pending_months(spark, root), root, ingest.PENDING_MONTHS_SQL)
+        assert_same(ingest.late_deliveries(spark, root).drop("first_received_at", "first_ok_at", "month_end"), root,
+                    f"SELECT * EXCLUDE (first_received_at, first_ok_at, month_end) FROM ({ingest.LATE_DELIVERIES_SQL})")
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
