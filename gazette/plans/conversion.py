@@ -176,12 +176,18 @@ def convert_and_load(spark: SparkSession, deliveries: DataFrame, folder: str) ->
     statuses.write.mode("errorifexists").parquet(f"{folder}/status")
     sinks.write_monthly(P.flatten_articles(deliveries), f"{folder}/monthly")
     sinks.rebuild_table(spark, sinks.read_monthly(spark, f"{folder}/monthly"), ARTICLES_TABLE, f"{folder}/table")
+    # Two counts from a global aggregate: they come back as plain numbers and
+    # go in front of the one-row table summary.
     files = spark.read.parquet(f"{folder}/status").agg(
-        F.count_if(F.col("status") == P.OK).cast("bigint").alias("files_ok"),
-        F.count_if(F.col("status") != P.OK).cast("bigint").alias("files_failed"),
-    )
+        F.count_if(F.col("status") == P.OK).alias("ok"),
+        F.count_if(F.col("status") != P.OK).alias("failed"),
+    ).first()
     summary = A.summary_stats(spark.table(ARTICLES_TABLE))
-    return files.crossJoin(summary)
+    return summary.select(
+        F.lit(int(files["ok"] or 0)).cast("bigint").alias("files_ok"),
+        F.lit(int(files["failed"] or 0)).cast("bigint").alias("files_failed"),
+        "*",
+    )
 
 
 def convert_and_load_archive(spark: SparkSession, root: str) -> DataFrame:
