@@ -341,3 +341,46 @@ def _late_sql() -> str:
 
 
 LATE_DELIVERIES_SQL = _late_sql()
+
+
+LEDGER_RECONCILIATION_SQL_TEMPLATE = """
+WITH st AS (SELECT DISTINCT delivery_id, feed, file_path, received_at, year, month, status FROM ({validated})),
+k AS (SELECT feed, year || '-' || lpad(month::VARCHAR, 2, '0') AS month_key, delivery_id, received_at, status FROM st),
+d AS (SELECT feed, month_key, count(*) AS n_deliveries, bool_or(status = 'ok') AS any_ok,
+             max_by(status, (received_at, delivery_id)) AS latest_status
+      FROM k GROUP BY feed, month_key),
+s AS ({ledger_state})
+SELECT coalesce(d.feed, s.feed) AS feed, coalesce(d.month_key, s.month_key) AS month_key,
+       coalesce(d.n_deliveries, 0)::BIGINT AS n_deliveries, d.latest_status, s.status AS ledger_status,
+       s.attempts::BIGINT AS attempts,
+       CASE WHEN s.status IS NULL THEN '{unrecorded}'
+            WHEN s.delivery_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM k WHERE k.delivery_id = s.delivery_id)
+              THEN '{no_delivery}'
+            WHEN s.status = '{success}' AND d.latest_status <> 'ok' THEN '{now_bad}'
+            WHEN s.status = '{failed}' AND coalesce(d.any_ok, false) THEN '{retry}'
+            ELSE '{consistent}' END AS finding
+FROM d FULL JOIN s ON d.feed = s.feed AND d.month_key = s.month_key
+"""
+
+
+def _reconciliation_sql() -> str:
+    from gazette.plans.conversion import _validated_sql
+
+    values = {
+        "validated": _validated_sql("deliveries"),
+        "ledger_state": LEDGER_STATE_SQL,
+        "unrecorded": L.UNRECORDED,
+        "no_delivery": L.RECORDED_NO_DELIVERY,
+        "success": L.SUCCESS,
+        "now_bad": L.SUCCESS_NOW_BAD,
+        "failed": L.FAILED,
+        "retry": L.RETRY_READY,
+        "consistent": L.CONSISTENT,
+    }
+    sql = LEDGER_RECONCILIATION_SQL_TEMPLATE
+    for key, value in values.items():
+        sql = sql.replace("{" + key + "}", value)
+    return sql
+
+
+LEDGER_RECONCILIATION_SQL = _reconciliation_sql()

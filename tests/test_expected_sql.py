@@ -50,6 +50,7 @@ CASES = [
     (ingest.ingest_archive_months, ingest.INGEST_ARCHIVE_MONTHS_SQL),
     (ingest.ledger_after_ingest, ingest.LEDGER_AFTER_INGEST_SQL),
     (ingest.late_deliveries, ingest.LATE_DELIVERIES_SQL),
+    (ingest.ledger_reconciliation, ingest.LEDGER_RECONCILIATION_SQL),
 ]
 
 
