@@ -265,3 +265,35 @@ def incremental_reconvert(spark: SparkSession, root: str, since: datetime.dateti
 def redelivery_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per re-delivered path: article ids added, removed, changed and unchanged."""
     return P.redelivery_changes(read_deliveries(spark, root))
+
+
+# Each id's rows on each side are compared as a sorted list of their JSON
+# texts, so equal lists mean the same multiset of flat rows.
+REDELIVERY_CHANGES_SQL = f"""
+WITH st AS (SELECT delivery_id, file_path, received_at, j
+            FROM ({_validated_sql('(SELECT DISTINCT * FROM deliveries)')}) WHERE status = 'ok'),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY received_at DESC, delivery_id DESC) AS rk
+           FROM st),
+pairs AS (SELECT file_path, max(delivery_id) FILTER (WHERE rk = 1) AS latest_delivery_id,
+                 max(delivery_id) FILTER (WHERE rk = 2) AS previous_delivery_id
+          FROM ranked WHERE rk <= 2 GROUP BY file_path HAVING count(*) = 2),
+docs AS (SELECT file_path, rk, unnest(json_extract(j, '$.response.docs[*]')) AS doc
+         FROM ranked WHERE rk <= 2 AND file_path IN (SELECT file_path FROM pairs)),
+flat AS (SELECT file_path, rk, {", ".join(f"{expr} AS {name}" for name, expr in _DOC_COLUMNS.items())} FROM docs),
+per_id AS (SELECT file_path, rk, id,
+                  list(to_json(struct_pack({", ".join(f"{name} := {name}" for name in _DOC_COLUMNS)}))::VARCHAR
+                       ORDER BY 1) AS rows_
+           FROM flat GROUP BY file_path, rk, id),
+compared AS (SELECT coalesce(l.file_path, p.file_path) AS file_path, l.rows_ AS new_rows, p.rows_ AS old_rows
+             FROM (SELECT * FROM per_id WHERE rk = 1) l
+             FULL JOIN (SELECT * FROM per_id WHERE rk = 2) p
+               ON l.file_path = p.file_path AND l.id IS NOT DISTINCT FROM p.id),
+counts AS (SELECT file_path, count_if(old_rows IS NULL) AS ids_added, count_if(new_rows IS NULL) AS ids_removed,
+                  count_if(new_rows IS NOT NULL AND old_rows IS NOT NULL AND new_rows <> old_rows) AS ids_changed,
+                  count_if(new_rows = old_rows) AS ids_same
+           FROM compared GROUP BY file_path)
+SELECT p.file_path, p.previous_delivery_id, p.latest_delivery_id,
+       coalesce(c.ids_added, 0)::BIGINT AS ids_added, coalesce(c.ids_removed, 0)::BIGINT AS ids_removed,
+       coalesce(c.ids_changed, 0)::BIGINT AS ids_changed, coalesce(c.ids_same, 0)::BIGINT AS ids_same
+FROM pairs p LEFT JOIN counts c USING (file_path)
+"""

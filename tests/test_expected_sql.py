@@ -51,6 +51,7 @@ CASES = [
     (ingest.ledger_after_ingest, ingest.LEDGER_AFTER_INGEST_SQL),
     (ingest.late_deliveries, ingest.LATE_DELIVERIES_SQL),
     (ingest.ledger_reconciliation, ingest.LEDGER_RECONCILIATION_SQL),
+    (conversion.redelivery_changes, conversion.REDELIVERY_CHANGES_SQL),
 ]
 
 
