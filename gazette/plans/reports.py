@@ -83,6 +83,13 @@ def desk_volume_matrix_wide(spark: SparkSession, root: str) -> DataFrame:
     return A.volume_matrix_wide(_matrix(spark, root))
 
 
+# One row per desk, one ``YYYY-MM`` column per month; the names sort in date order.
+DESK_VOLUME_MATRIX_WIDE_SQL = f"""
+PIVOT (SELECT news_desk, strftime(month, '%Y-%m') AS m, article_count FROM ({DESK_VOLUME_MATRIX_SQL}))
+ON m USING sum(article_count)::BIGINT GROUP BY news_desk ORDER BY news_desk
+"""
+
+
 def desk_volume_heatmap(spark: SparkSession, root: str) -> DataFrame:
     """Log-scaled, labelled monthly counts of the top ten desks."""
     return A.log_scale(_matrix(spark, root))

@@ -14,6 +14,7 @@ CASES = [
     (reports.top_desks_by_volume, reports.TOP_DESKS_BY_VOLUME_SQL),
     (reports.desk_volume_matrix, reports.DESK_VOLUME_MATRIX_SQL),
     (reports.desk_volume_heatmap, reports.DESK_VOLUME_HEATMAP_SQL),
+    (reports.desk_volume_matrix_wide, reports.DESK_VOLUME_MATRIX_WIDE_SQL),
     (reports.monthly_average_word_count, reports.MONTHLY_AVERAGE_WORD_COUNT_SQL),
     (reports.monthly_average_case_split, reports.MONTHLY_AVERAGE_CASE_SPLIT_SQL),
     (reports.desk_length_trend, reports.DESK_LENGTH_TREND_SQL),
