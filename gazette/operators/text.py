@@ -106,11 +106,10 @@ def sample_groups(candidates: DataFrame, seed: int, group: str = "news_desk", k:
     """
     names = candidates.select(group).distinct()
     keyed = names.withColumn("_h", F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(group))))
-    ordered = Window.orderBy("_h", group)
-    ranked = keyed.withColumn("_r", F.row_number().over(ordered)).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy())
-    )
-    return ranked.filter((F.col("_n") >= k) & (F.col("_r") <= k)).select(group)
+    # A sorted limit keeps the first k per partition before merging, so no
+    # task ranks every candidate; k rows come back only when k exist.
+    first = keyed.orderBy("_h", group).limit(k)
+    return first.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy())).filter(F.col("_n") == k).select(group)
 
 
 def _at_least(count, share: float, total):

@@ -61,6 +61,8 @@ def test_top_terms_rank_and_weight(spark):
 def test_sample_needs_k_candidates_and_is_stable(spark):
     two = spark.createDataFrame([("a",), ("b",)], "news_desk STRING")
     assert T.sample_groups(two, seed=7).count() == 0
+    three = spark.createDataFrame([("a",), ("b",), ("c",), ("a",)], "news_desk STRING").repartition(3)
+    assert sorted(r[0] for r in T.sample_groups(three, seed=7).collect()) == ["a", "b", "c"]
     many = spark.createDataFrame([(f"desk{i}",) for i in range(40)], "news_desk STRING")
     first = sorted(r[0] for r in T.sample_groups(many, seed=7).collect())
     again = sorted(r[0] for r in T.sample_groups(many.repartition(5), seed=7).collect())
