@@ -18,8 +18,8 @@ ID_BYTES = 4  # ids are kept as little-endian unsigned 32-bit integers
 # Later words are encoded again whenever they occur; no result depends on it.
 KEPT_WORDS = 600_000
 
-# Full stops and commas that end a word: always a token boundary after a letter.
-_CLOSING = re.compile(rb"(?<=[a-z])([.,]+)(?=\s)")
+# A full stop or comma that ends a word: always a token boundary after a letter.
+_CLOSING = re.compile(rb"[.,](?<=[a-z][.,])(?=\s)")
 
 # Texts that show whether a tokenizer treats each word alone and ignores case.
 _PROBES = ["in the end. of it, all", "Don't  stop\n\tat 42 is-it", "é à\r\nß ÀB"]
@@ -72,30 +72,17 @@ class TextEncoder:
         split = []
         for t in texts:
             whole = any(s in t for s in self.specials)  # these are matched before lower-casing
-            split.append(None if whole else _CLOSING.sub(rb" \1", t.lower()).split())
-        new = list(set().union(*(s for s in split if s)).difference(self.words))
-        known = self.words
-        if new:
-            found = self._new_words(new)
-            if len(known) + len(found) <= KEPT_WORDS:
-                known.update(found)
-            else:
-                known = _Both(known, found)
-        ids = known.__getitem__
-        return [
+            split.append(None if whole else _CLOSING.sub(rb" \g<0>", t.lower()).split())
+        found = self._new_words(list(set().union(*(s for s in split if s)).difference(self.words)))
+        self.words.update(found)
+        ids = self.words.__getitem__
+        packed = [
             self._plain(t.decode()) if s is None else b"".join(map(ids, s)) for t, s in zip(texts, split)
         ]
-
-
-class _Both(dict):
-    """Words of this batch first, then the kept ones."""
-
-    def __init__(self, kept: dict[bytes, bytes], batch: dict[bytes, bytes]):
-        super().__init__(batch)
-        self.kept = kept
-
-    def __missing__(self, word: bytes) -> bytes:
-        return self.kept[word]
+        if len(self.words) > KEPT_WORDS:
+            for word in found:
+                del self.words[word]
+        return packed
 
 
 _ENCODERS: dict[str, TextEncoder] = {}
