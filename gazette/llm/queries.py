@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazette.llm import langid, packing, quality, token_files
+from gazette.llm import langid, near_duplicates, packing, quality, token_files
 from gazette.llm.tokens import load_tokenizer_json
 from gazette.session import run_folder
 from gazette.sources.tables import read_table
@@ -64,3 +64,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     samples = langid.learn_dictionaries(docs.where(~held_out))
     found = langid.identify_languages(docs.select("doc_id", "text"), samples)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose 5-word shingle sets are at least 85 % alike."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"), percent=85)
