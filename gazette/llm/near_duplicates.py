@@ -20,6 +20,7 @@ from gazette.llm.components import UnionFind, connected_components
 from gazette.llm.shingles import band_keys, mix, shingle_set, super_minhash
 from gazette.llm.storage import store
 from gazette.llm.tokens import text_slices, utf8_texts
+from gazette.operators.common import broadcast_if_small
 
 SLOTS = 256
 BAND_ROWS = 8  # 32 bands: a pair of similarity 0.85 is missed once in 25,000, one of 0.8 once in 300
@@ -166,7 +167,7 @@ def near_duplicate_groups(
         "near-duplicates",
     )
     compared = members.select("member").distinct()
-    texts = docs.withColumnRenamed("doc_id", "member").join(compared, "member", "left_semi")
+    texts = docs.withColumnRenamed("doc_id", "member").join(broadcast_if_small(compared), "member", "left_semi")
     sets = texts.mapInArrow(_sets(width), f"member {kind}, shingles binary")
     links = (
         members.join(sets, "member")

@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazette.llm import langid, near_duplicates, packing, quality, token_files
+from gazette.llm import (
+    langid,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    packing,
+    pseudonyms,
+    quality,
+    token_counts,
+    token_files,
+    top_k,
+)
+from gazette.llm.storage import store
 from gazette.llm.tokens import load_tokenizer_json
 from gazette.session import run_folder
 from gazette.sources.tables import read_table
@@ -69,3 +83,58 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose 5-word shingle sets are at least 85 % alike."""
     return near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"), percent=85)
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, and the numbers of the deleted lines."""
+    return line_dedup.remove_shared_blocks(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The order in which documents are used when small sources are repeated up to twice."""
+    mixed = mixing.mix_sources(read_table(spark, root, "documents").select("doc_id", "source", "text"))
+    return mixed.select("doc_id", "source", "epoch", "position")
+
+
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """Key of the pseudonyms: the session's ``spark.gazette.pseudonym.key``, or a new random one for this run."""
+    return spark.conf.get("spark.gazette.pseudonym.key", secrets.token_hex(32)).encode()
+
+
+def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its personal numbers, dates and addresses replaced by pseudonyms."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymize(docs, pseudonym_key(spark))
+
+
+def edited_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document before and after its personal data is replaced.
+
+    The counts are kept as trees and follow the replacements, so only the
+    passages around them are encoded a second time.
+    """
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    tokenizer = load_tokenizer_json()
+    trees = store(token_counts.build_count_trees(docs, tokenizer), "token-counts")
+    found = pseudonyms.pseudonymize(docs.withColumn("old", F.col("text")), pseudonym_key(spark))
+    edited = found.where(F.size("replaced") > 0).select("doc_id", F.col("old").alias("text"), F.col("replaced").alias("edits"))
+    updated = token_counts.update_count_trees(trees, edited, tokenizer).select(
+        "doc_id", F.col("n_tokens").alias("new_tokens"), "encoded_chars"
+    )
+    return trees.select("doc_id", "n_tokens").join(updated, "doc_id", "left").select(
+        "doc_id",
+        "n_tokens",
+        F.coalesce("new_tokens", "n_tokens").alias("n_tokens_edited"),
+        F.coalesce("encoded_chars", F.lit(0)).alias("encoded_chars"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest inner product in steps of 1/64."""
+    vectors = read_table(spark, root, "embeddings")
+    # A component that is no finite number becomes null, which takes its vector out.
+    steps = F.transform(
+        "embedding",
+        lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(64 * x.cast("double"))),
+    )
+    return top_k.exact_top_k(vectors.select("vec_id", steps.alias("embedding")), F.col("vec_id") % 20 == 0, 20)
