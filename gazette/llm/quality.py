@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
-WINDOW = 8  # words in a window that counts as repeated
+WINDOW = 8  # words in a window that counts as repeated; a power of two
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -81,9 +81,12 @@ def measure_texts(docs: DataFrame, text_column: str = "text") -> DataFrame:
         F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE)).alias("_lines"),
     )
     words, lines, text = F.col("_words"), F.col("_lines"), F.col("_text")
-    starts = F.sequence(F.lit(1), F.size(words) - (WINDOW - 1))
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
-    hashed = split.withColumn("_hashes", F.when(F.size(words) > WINDOW, hashes))
+    hashed = split.withColumn("_hashes", F.when(F.size(words) > WINDOW, F.transform(words, lambda w: F.xxhash64(w))))
+    span = 1
+    while span < WINDOW:  # hashes of runs of 2, 4, 8 words, each from two of half the length
+        joined = F.transform("_hashes", lambda h, i: F.xxhash64(h, F.get("_hashes", i + span)))
+        hashed, span = hashed.withColumn("_hashes", joined), 2 * span
+    hashed = hashed.withColumn("_hashes", F.slice("_hashes", 1, F.size("_hashes") - (WINDOW - 1)))
     ordered = F.sort_array(F.transform("_hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     hashed = hashed.withColumn(
         "_ordered", F.when(F.size(F.array_distinct("_hashes")) < F.size("_hashes"), ordered)
