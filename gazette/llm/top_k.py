@@ -56,11 +56,14 @@ def best_matches(
     k: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Rows of the ``k`` best scores among ``vectors`` and the scores; ties go to smaller ids."""
-    least = np.zeros(len(vectors))
-    for p in range(pivots.shape[0]):
-        np.maximum(least, np.abs(pivots[p] - query_pivots[p]), out=least)
-    bound = (float(query @ query) + norms - least**2) / 2
-    bound += 1e-9 * (1 + np.abs(bound) + norms)  # rounding must not hide a candidate
+    least, apart = np.zeros(len(vectors), dtype=np.float32), np.empty(len(vectors), dtype=np.float32)
+    for column, own in zip(pivots, query_pivots.astype(np.float32)):
+        np.abs(np.subtract(column, own, out=apart), out=apart)
+        np.maximum(least, apart, out=least)
+    bound = (float(query @ query) + norms - least.astype(np.float64) ** 2) / 2
+    # Single precision halves the work; its error, far below this, must not hide a candidate.
+    farthest = max(float(pivots.max(initial=0)), float(query_pivots.max(initial=0)))
+    bound += 1e-6 * (1 + farthest**2)
     bound[skip] = -np.inf
     rows, scores = np.empty(0, dtype=np.int64), np.empty(0)
     chunk, worst = max(4 * k, 256), -np.inf
@@ -72,11 +75,14 @@ def best_matches(
         if len(waiting) > chunk:
             waiting = waiting[np.argpartition(-bound[waiting], chunk)[:chunk]]
         rows = np.concatenate([rows, waiting])
-        scores = np.concatenate([scores, np.rint(vectors[waiting] @ query)])
+        # Most of a block is faster to score in place than to gather first.
+        products = (vectors @ query)[waiting] if 8 * len(waiting) > len(vectors) else vectors[waiting] @ query
+        scores = np.concatenate([scores, np.rint(products)])
         bound[waiting] = -np.inf
         if len(scores) >= k:
             worst = np.partition(scores, -k)[-k]
-        chunk *= 4
+        chunk = len(vectors)
+    rows, scores = rows[scores >= worst], scores[scores >= worst]
     order = np.lexsort((ids[rows], -scores))[:k]
     return rows[order], scores[order]
 
@@ -142,7 +148,7 @@ def exact_top_k(
         vectors, table = _matrix(group.column("vector"), width), _matrix(group.column("pivots"), len(pivots.value))
         ids = group.column("id").to_numpy(zero_copy_only=False)
         candidates = np.flatnonzero(~asks)
-        x, own, columns = vectors[candidates], ids[candidates], np.ascontiguousarray(table[candidates].T)
+        x, own, columns = vectors[candidates], ids[candidates], np.ascontiguousarray(table[candidates].T, dtype=np.float32)
         norms = (x**2).sum(axis=1)
         found = []
         for i in np.flatnonzero(asks):
