@@ -71,8 +71,9 @@ class TextEncoder:
             return [self._plain(t.decode()) for t in texts]
         split = []
         for t in texts:
-            whole = any(s in t for s in self.specials)  # these are matched before lower-casing
-            split.append(None if whole else _CLOSING.sub(rb" \g<0>", t.lower()).split())
+            lower = t.lower()
+            whole = any(s in lower for s in self.specials)  # the tokenizer looks for these before lower-casing
+            split.append(None if whole else _CLOSING.sub(rb" \g<0>", lower).split())
         found = self._new_words(list(set().union(*(s for s in split if s)).difference(self.words)))
         self.words.update(found)
         ids = self.words.__getitem__
