@@ -31,11 +31,6 @@ def calendar_months(as_of: datetime.date, start_year: int = 2022, end_year: int
     return keys
 
 
-def month_calendar(spark, as_of: datetime.date, start_year: int = 2022, end_year: int = 2024) -> DataFrame:
-    """The calendar as a DataFrame of ``month_key``."""
-    return spark.createDataFrame([(k,) for k in calendar_months(as_of, start_year, end_year)], "month_key STRING")
-
-
 def ledger_state(ledger: DataFrame) -> DataFrame:
     """Per feed and month: status, recorded time and delivery of the highest
     attempt, and the number of distinct attempts."""

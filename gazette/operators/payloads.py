@@ -20,12 +20,12 @@ MISSING_RESPONSE = "missing_response"
 MISSING_DOCS = "missing_docs"
 EMPTY = "empty"
 OK = "ok"
-STATUSES = [MALFORMED, MISSING_RESPONSE, MISSING_DOCS, EMPTY, OK]
 
-# One parse of the payload yields the documents as JSON text; a field of the
-# wrong type becomes NULL without failing the record.
-_ENVELOPE = "response STRUCT<docs: ARRAY<STRING>>"
-_WRAPPED = f"ARRAY<STRUCT<{_ENVELOPE.replace(' STRUCT', ': STRUCT')}>>"
+# The payload is parsed as the first of two fields. Text that is not exactly
+# one JSON value never reaches the second one; documents come as JSON text, and
+# a field of the wrong type becomes NULL without failing the record.
+_FRAMED = "payload STRUCT<response: STRUCT<docs: ARRAY<STRING>>>, complete INT"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Columns that identify one physical delivery row (see ``sources.tables``).
 ROW_IDENTITY = ["_source_file", "_source_row"]
@@ -44,12 +44,11 @@ def classify_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     ``docs`` list; empty: ``docs`` is ``[]``; otherwise ok. ``n_docs`` counts
     the documents of ok payloads and is 0 for every other status.
     """
-    # One parse of the payload wrapped in brackets: text that is not exactly
-    # one JSON value (empty, cut off, or followed by more text) does not give
-    # an array of one element, and that element is the envelope.
-    wrapped = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit("]")), _WRAPPED)
-    single = F.coalesce(F.size(wrapped) == 1, F.lit(False))
-    envelope = F.get(wrapped, 0)
+    framed = F.from_json(F.concat(F.lit('{"payload":'), F.col(payload), F.lit(',"complete":1}')), _FRAMED, _STRICT)
+    # The count rules out text that brings fields of its own into the frame.
+    one = F.json_array_length(F.concat(F.lit("["), F.col(payload), F.lit("]"))) == 1
+    single = F.coalesce(one & framed["complete"].isNotNull(), F.lit(False))
+    envelope = framed["payload"]
     docs = envelope["response"]["docs"]
     # A response that is present but not an object is not "missing".
     response_present = envelope["response"].isNotNull() | F.get_json_object(
@@ -64,7 +63,7 @@ def classify_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
         .otherwise(F.lit(OK))
     )
     return (
-        df.withColumn("_envelope_docs", docs)
+        df.withColumn("_envelope_docs", _as_json(docs, F.col(payload)))
         .withColumn("status", status)
         .withColumn("n_docs", F.when(F.col("status") == OK, F.size("_envelope_docs")).otherwise(0).cast("bigint"))
         .withColumn("docs", F.when(F.col("status") == OK, F.col("_envelope_docs")))
@@ -72,6 +71,13 @@ def classify_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     )
 
 
+def _as_json(docs: Column, payload: Column) -> Column:
+    """Documents as JSON text also where one is a plain text, which parsing has stripped of its quotes."""
+    variants = F.from_json(payload, "response STRUCT<docs: ARRAY<VARIANT>>")["response"]["docs"]
+    plain = F.exists(docs, lambda d: ~F.coalesce(d, F.lit("{")).startswith("{"))
+    return F.when(plain, F.transform(variants, lambda v: F.to_json(v))).otherwise(docs)
+
+
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
     """Drop logged copies of the same delivery, keeping one physical row each.
 
@@ -116,9 +122,18 @@ def validate_payloads(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def classify_latest(deliveries: DataFrame) -> DataFrame:
+    """The latest delivery of each path with its month, status and documents, without the payload text."""
+    return with_archive_month(classify_payloads(latest_per_path(deliveries))).drop("payload")
+
+
 def conversion_status(deliveries: DataFrame) -> DataFrame:
     """Status of the file at each path, taken from its latest delivery."""
-    latest = with_archive_month(classify_payloads(latest_per_path(deliveries)))
+    return file_status(classify_latest(deliveries))
+
+
+def file_status(latest: DataFrame) -> DataFrame:
+    """One status row for each classified file."""
     return latest.select(
         "file_path",
         "delivery_id",
@@ -201,6 +216,8 @@ def flatten_documents(docs: DataFrame, doc: str = "doc") -> DataFrame:
     ``multimedia_count`` is the length of a list, the key count of an
     object, else 0. Other columns of ``docs`` are kept in front.
     """
+    # A repeated key keeps its last value instead of costing the row its fields.
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.try_parse_json(F.col(doc))
     keywords_raw = F.try_variant_get(v, "$.keywords", KEYWORDS.simpleString())
     columns = {
@@ -233,7 +250,12 @@ def flatten_documents(docs: DataFrame, doc: str = "doc") -> DataFrame:
 
 def flatten_articles(deliveries: DataFrame) -> DataFrame:
     """Flat article rows of the latest ok file at each path, tagged with its month."""
-    docs = explode_documents(with_archive_month(classify_payloads(latest_per_path(deliveries))))
+    return flatten_files(classify_latest(deliveries))
+
+
+def flatten_files(latest: DataFrame) -> DataFrame:
+    """Flat article rows of classified files, tagged with their month."""
+    docs = explode_documents(latest)
     docs = docs.select("file_path", F.col("position").cast("int").alias("position"), "year", "month", "doc")
     return flatten_documents(docs)
 
@@ -264,7 +286,8 @@ def redelivery_changes(deliveries: DataFrame) -> DataFrame:
     sides = ranked.join(pairs, "file_path", "left_semi").select("file_path", "delivery_id", "_rank")
     docs = explode_documents(ok.join(sides, ["file_path", "delivery_id"], "left_semi"))
     flat = flatten_documents(docs.select("file_path", "delivery_id", "doc"))
-    row_hash = F.xxhash64(*[F.col(c) for c in ARTICLE_COLUMNS])
+    # The hash skips NULLs, so each column's NULL flag goes in as well.
+    row_hash = F.xxhash64(*[x for c in ARTICLE_COLUMNS for x in (F.col(c), F.col(c).isNull())])
     per_id = (
         flat.join(sides, ["file_path", "delivery_id"])
         .groupBy("file_path", "id", "_rank")

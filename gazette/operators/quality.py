@@ -212,7 +212,8 @@ def keep_latest(
 
     ``order_by`` may be text (parsed as an ISO 8601 publication time, NULL
     when unreadable) or a timestamp. NULL times and NULL tie-breaks sort
-    last. Rows with a NULL key are all kept. The winner is picked with a
+    last, and a ``tie_break`` column that the rows no longer have is skipped.
+    Rows with a NULL key are all kept. The winner is picked with a
     min-by aggregate rather than a window, so map-side partial aggregation
     reduces a key that holds a large share of the rows before the shuffle.
     """
@@ -221,11 +222,12 @@ def keep_latest(
     # Copies still tied after time and tie-break: the one from the later file
     # month is kept, so the choice does not depend on partitioning.
     later_file = [(-F.coalesce(F.col(c), F.lit(0))).alias(f"f_{c}") for c in ("year", "month") if c in df.columns]
+    tie = F.col(tie_break) if tie_break in df.columns else F.lit(None).cast("string")
     rank = F.struct(
         ts.isNull().alias("a"),
         (-F.coalesce(F.unix_micros(ts), F.lit(0))).alias("b"),
-        F.col(tie_break).isNull().alias("c"),
-        F.coalesce(F.col(tie_break), F.lit("")).alias("d"),
+        tie.isNull().alias("c"),
+        F.coalesce(tie, F.lit("")).alias("d"),
         *later_file,
     )
     columns = df.columns

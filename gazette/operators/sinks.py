@@ -18,11 +18,12 @@ from gazette.schemas import ARTICLE_COLUMNS, ARTICLE_PARTITIONED
 def write_monthly(articles: DataFrame, out: str) -> None:
     """Write flat article rows under ``out/year=YYYY/month=M``.
 
-    Rows of one payload file stay in the task that parsed it, so each task
-    writes to the few months its files cover and no shuffle is needed.
+    Rows are brought together by month first, so that the number of files of a
+    month follows its size and not the number of tasks; a large month is split.
     """
     (
         articles.select(*ARTICLE_COLUMNS, "year", "month")
+        .hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")

@@ -169,12 +169,14 @@ def rebuild_articles_table(spark: SparkSession, root: str) -> DataFrame:
 def convert_and_load(spark: SparkSession, deliveries: DataFrame, folder: str) -> DataFrame:
     """Convert every file, write monthly Parquet, rebuild the table, summarise it.
 
-    Writes ``folder/status`` (one row per file), ``folder/monthly`` and the
-    table versions under ``folder/table``; returns the one-row summary.
+    Writes ``folder/files`` (each file's documents, so that every payload is
+    parsed once), ``folder/status`` (one row per file), ``folder/monthly`` and
+    the table versions under ``folder/table``; returns the one-row summary.
     """
-    statuses = P.conversion_status(deliveries)
-    statuses.write.mode("errorifexists").parquet(f"{folder}/status")
-    sinks.write_monthly(P.flatten_articles(deliveries), f"{folder}/monthly")
+    P.classify_latest(deliveries).write.mode("errorifexists").parquet(f"{folder}/files")
+    files = spark.read.parquet(f"{folder}/files")
+    P.file_status(files).write.mode("errorifexists").parquet(f"{folder}/status")
+    sinks.write_monthly(P.flatten_files(files), f"{folder}/monthly")
     sinks.rebuild_table(spark, sinks.read_monthly(spark, f"{folder}/monthly"), ARTICLES_TABLE, f"{folder}/table")
     # Two counts from a global aggregate: they come back as plain numbers and
     # go in front of the one-row table summary.

@@ -279,9 +279,10 @@ def land_payloads(spark: SparkSession, root: str) -> DataFrame:
 def full_archive_refresh(spark: SparkSession, root: str, as_of: datetime.date = DEFAULT_AS_OF) -> DataFrame:
     """Ingest, convert, load and curate in sequence; the curated table.
 
-    The run ingests pending months into its landing area, converts the
-    landed payloads to monthly Parquet and the articles table, and curates
-    that table into a new location.
+    The landing area starts with the latest valid payload of every path that
+    arrived by ``as_of``, so months ingested by earlier runs are in it. The run
+    adds the pending months, converts all landed payloads to monthly Parquet
+    and the articles table, and curates that table into a new location.
     """
     from gazette.plans.cleaning import curate
     from gazette.plans.conversion import ARTICLES_TABLE, convert_and_load
@@ -289,7 +290,11 @@ def full_archive_refresh(spark: SparkSession, root: str, as_of: datetime.date =
     folder = run_folder(spark, "refresh")
     ledger_folder = _start_ledger(spark, root, folder)
     landing = f"{folder}/landing"
-    ingest(spark, read_deliveries(spark, root), ledger_folder, landing, f"{folder}/run-1", as_of)
+    deliveries = read_deliveries(spark, root)
+    arrived = deliveries.filter(F.col("received_at") < F.lit(as_of + datetime.timedelta(days=1)).cast("timestamp"))
+    valid = P.with_archive_month(P.classify_payloads(arrived)).filter(F.col("status") == P.OK)
+    sinks.land(P.latest_per_path(valid), landing)
+    ingest(spark, deliveries, ledger_folder, landing, f"{folder}/run-1", as_of)
     convert_and_load(spark, sinks.read_landed(spark, landing), f"{folder}/convert").collect()
     return curate(spark.table(ARTICLES_TABLE), f"{folder}/curate")
 

@@ -55,37 +55,6 @@ ARTICLE_PARTITIONED = T.StructType(
     + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
 )
 
-# Envelope of one payload. Nested values are kept as raw JSON text so that
-# one odd field cannot spoil its neighbours; they are parsed one level at a
-# time further down.
-ENVELOPE = "response STRING"
-RESPONSE = "docs STRING"
-DOCS = "ARRAY<STRING>"
-
-# One article document. Scalars are read as JSON text and type-checked later;
-# headline and byline as text so a list or a string there yields NULL children.
-DOCUMENT_FIELDS = [
-    "_id",
-    "web_url",
-    "source",
-    "document_type",
-    "type_of_material",
-    "pub_date",
-    "news_desk",
-    "section_name",
-    "subsection_name",
-    "headline",
-    "snippet",
-    "lead_paragraph",
-    "word_count",
-    "byline",
-    "keywords",
-    "print_page",
-    "print_section",
-    "multimedia",
-    "language",
-]
-
 LEDGER = T.StructType(
     [
         T.StructField("feed", T.StringType()),

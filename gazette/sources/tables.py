@@ -12,6 +12,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(root: str, name: str) -> str:
+    """Glob that matches a table stored as one file or as a folder of files, as streams need it."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that arrives in fewer partitions than the session has cores.
 

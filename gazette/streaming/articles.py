@@ -14,6 +14,7 @@ from gazette.operators import text as T
 from gazette.operators import trends as A
 from gazette.schemas import ARTICLE_PARTITIONED
 from gazette.session import run_folder
+from gazette.sources.tables import table_pattern
 from gazette.streaming.changes import latest_per_key, read_batches, run_available, write_batch
 
 
@@ -54,11 +55,11 @@ def desk_term_counts_stream(spark: SparkSession, source: DataFrame, folder: str)
 
 def stream_desk_month_counts(spark: SparkSession, root: str) -> DataFrame:
     """Desk-by-month article counts kept by a stream over the article table."""
-    source = article_stream(spark, root, "archive_articles.parquet")
+    source = article_stream(spark, table_pattern(root, "archive_articles"))
     return desk_month_counts_stream(spark, source, run_folder(spark, "stream-counts"))
 
 
 def stream_desk_term_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per-desk headline word counts kept by a stream over the article table."""
-    source = article_stream(spark, root, "archive_articles.parquet")
+    source = article_stream(spark, table_pattern(root, "archive_articles"))
     return desk_term_counts_stream(spark, source, run_folder(spark, "stream-terms"))

@@ -20,6 +20,7 @@ from gazette.operators import sinks
 from gazette.schemas import ARTICLE, ARTICLE_COLUMNS, DELIVERY, LEDGER
 from gazette.session import run_folder
 from gazette.sources import read_ledger
+from gazette.sources.tables import table_pattern
 from gazette.streaming.changes import latest_per_key, read_batches, run_available, write_batch
 
 _ORDER = ["received_at", "delivery_id"]
@@ -114,7 +115,7 @@ def convert_stream(spark: SparkSession, source: DataFrame, folder: str) -> DataF
 
 def stream_convert_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Article rows kept current by a stream over the deliveries table."""
-    return convert_stream(spark, delivery_stream(spark, root, "deliveries.parquet"), run_folder(spark, "stream-convert"))
+    return convert_stream(spark, delivery_stream(spark, table_pattern(root, "deliveries")), run_folder(spark, "stream-convert"))
 
 
 class _Ingester:
@@ -193,5 +194,5 @@ def ingest_stream(spark: SparkSession, source: DataFrame, base_ledger: DataFrame
 def stream_ingest_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Ingest state after a stream over the deliveries table, from the archive's ledger."""
     return ingest_stream(
-        spark, delivery_stream(spark, root, "deliveries.parquet"), read_ledger(spark, root), run_folder(spark, "stream-ingest")
+        spark, delivery_stream(spark, table_pattern(root, "deliveries")), read_ledger(spark, root), run_folder(spark, "stream-ingest")
     )
