@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gazette.llm.storage import bound_batches
+
 UNKNOWN = "und"
 LEVEL = 6
 BLOCK_BYTES = 2048  # texts are compressed in blocks, so that their own repetitions don't hide the dictionary's
@@ -126,7 +128,7 @@ def identify_languages(
         return pd.DataFrame([model.identify(t) for t in texts], columns=["lang", "score"])
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("lang_pred", "score", "accepted")]
-    found = docs.select(*kept, identify(F.col(f"`{text_column}`").cast("string")).alias("_found"))
+    found = bound_batches(docs).select(*kept, identify(F.col(f"`{text_column}`").cast("string")).alias("_found"))
     return found.select(
         *kept,
         F.col("_found.lang").alias("lang_pred"),

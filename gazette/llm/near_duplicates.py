@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gazette.llm.components import UnionFind, connected_components
 from gazette.llm.shingles import band_keys, mix, shingle_set, super_minhash
-from gazette.llm.storage import store
+from gazette.llm.storage import bound_batches, store
 from gazette.llm.tokens import text_slices, utf8_texts
 from gazette.operators.common import broadcast_if_small
 
@@ -132,7 +132,7 @@ def near_duplicate_groups(
     docs = docs.select(F.col(f"`{id_column}`").alias("doc_id"), F.col(f"`{text_column}`").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     features = store(
-        docs.mapInArrow(
+        bound_batches(docs).mapInArrow(
             _features(width), f"doc_id {kind}, n_shingles long, print long, check long, bands array<long>"
         ),
         "near-duplicates",

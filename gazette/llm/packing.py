@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gazette.llm.storage import store
+from gazette.llm.storage import bound_batches, store
 from gazette.llm.tokens import ID_BYTES, text_encoder, text_slices, utf8_texts
 from gazette.operators.common import broadcast_if_small
 
@@ -144,7 +144,7 @@ def cut_documents(
                     names=schema.names,
                 )
 
-    return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(cut, schema)
+    return bound_batches(docs).select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(cut, schema)
 
 
 def pack_documents(

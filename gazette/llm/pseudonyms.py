@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gazette.llm.storage import bound_batches
+
 ROUNDS = 8
 
 
@@ -208,8 +210,10 @@ def pseudonymize(docs: DataFrame, key: bytes, text_column: str = "text") -> Data
         rows = [[dict(zip(("start", "length", "kind", "replacement"), x)) for x in s] for s in spans]
         return pd.DataFrame({"text": new, "replaced": rows})
 
+    # Texts are searched once, also where a later filter asks for the result.
+    replace = replace.asNondeterministic()
     names = [c for c in docs.columns if c.lower() != "replaced"]
-    found = docs.select(*(F.col(f"`{c}`") for c in names), replace(F.col(f"`{text_column}`")).alias("_found"))
+    found = bound_batches(docs).select(*(F.col(f"`{c}`") for c in names), replace(F.col(f"`{text_column}`")).alias("_found"))
     return found.select(
         *(F.col("_found.text").alias(c) if c == text_column else F.col(f"`{c}`") for c in names), "_found.replaced"
     )

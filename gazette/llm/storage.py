@@ -17,3 +17,12 @@ def store(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(df.sparkSession, job)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bound_batches(df: DataFrame, rows: int = 1000) -> DataFrame:
+    """Let Python tasks of this session take at most ``rows`` rows at a time.
+
+    The usual 10,000 whole texts can fill an executor's memory.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    return df

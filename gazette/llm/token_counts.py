@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gazette.llm.storage import bound_batches
 from gazette.llm.tokens import ID_BYTES, TextEncoder, text_encoder, text_slices
 
 LEAF_CHARS = 512  # a leaf ends at the first white space after so many characters
@@ -131,7 +132,7 @@ def build_count_trees(
                 )
 
     docs = docs.select(F.col(f"`{id_column}`").alias("doc_id"), F.col(f"`{text_column}`").alias("text"))
-    return docs.mapInArrow(build, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, nodes binary")
+    return bound_batches(docs).mapInArrow(build, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, nodes binary")
 
 
 def update_count_trees(trees: DataFrame, edited: DataFrame, tokenizer_json: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gazette.llm.storage import store
+from gazette.llm.storage import bound_batches, store
 from gazette.llm.tokens import ID_BYTES, text_encoder, text_slices, utf8_texts
 from gazette.operators.common import broadcast_if_small
 
@@ -188,9 +188,9 @@ def write_token_files(
         if held:
             yield close()
 
-    ordered = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    ordered = docs.select(F.col(f"`{id_column}`").alias("doc_id"), F.col(f"`{text_column}`").alias("text"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    index = store(ordered.mapInArrow(write, schema), "token-index")
+    index = store(bound_batches(ordered).mapInArrow(write, schema), "token-index")
     # One row per writing task meets in the window, however many documents there are.
     tasks = index.groupBy("task").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
