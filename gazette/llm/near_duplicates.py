@@ -23,7 +23,7 @@ from gazette.llm.tokens import text_slices, utf8_texts
 from gazette.operators.common import broadcast_if_small
 
 SLOTS = 256
-BAND_ROWS = 8  # 32 bands: a pair of similarity 0.85 is missed once in 25,000, one of 0.8 once in 300
+BAND_ROWS = 8  # 32 bands: a pair of similarity 0.85 is missed once in 25,000, one of 0.8 once in 360
 BLOCK_MEMBERS = 512
 BLOCK_SHINGLES = 2_000_000
 
