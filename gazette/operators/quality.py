@@ -243,7 +243,9 @@ def keep_latest(
 def purge_duplicated(df: DataFrame, key: str = "id") -> DataFrame:
     """Remove every row of a key that occurs more than once; NULL keys stay."""
     dups = duplicate_keys(df, key).filter(F.col(key).isNotNull()).select(key)
-    return df.join(dups, key, "left_anti").select(*df.columns)
+    # Rows without a key go around the join, where they would all meet in one partition.
+    keyed = df.filter(F.col(key).isNotNull()).join(dups, key, "left_anti").select(*df.columns)
+    return keyed.unionByName(df.filter(F.col(key).isNull()))
 
 
 def dedup_report(df: DataFrame, key: str = "id") -> DataFrame:
