@@ -1,8 +1,9 @@
 """Removing passages that a document shares with an earlier one, by alignment.
 
-Every line that occurs in several documents points each of them to the first
-document that has it. These pairs are aligned line by line with a patience
-diff, and the common blocks are deleted from the later document.
+Lines are hashed in the shortest runs that are long enough to be deleted, which
+few documents share by chance. A run that occurs in several documents points
+each of them to the first one that has it. These pairs are aligned line by line
+with a patience diff, and the common blocks are deleted from the later document.
 """
 
 from __future__ import annotations
@@ -11,18 +12,55 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gazette.llm.storage import store
+from gazette.llm.shingles import mix, powers
+from gazette.llm.storage import bound_batches, store
+
+_BASE = 0xD6E8FEB86659FD93
+
+
+def run_hashes(lines: np.ndarray, words: np.ndarray, min_words: int) -> np.ndarray:
+    """Distinct hashes of the shortest runs of lines with ``min_words`` words.
+
+    One run starts at each line with words and one ends there, so every line of
+    a longer common block lies in a run that both texts have.
+    """
+    n, filled = len(lines), np.flatnonzero(words)
+    total = np.concatenate([[0], np.cumsum(words)])
+    ends = np.searchsorted(total, total[filled] + min_words)
+    starts = np.searchsorted(total, total[filled + 1] - min_words, side="right") - 1
+    start = np.concatenate([filled[ends <= n], starts[starts >= 0]])
+    end = np.concatenate([ends[ends <= n], filled[starts >= 0] + 1])
+    terms = lines.view(np.uint64) * powers(_BASE, n)
+    before = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(terms, dtype=np.uint64)])
+    return np.unique(mix((before[end] - before[start]) * powers(pow(_BASE, -1, 1 << 64), n)[start])).view(np.int64)
+
+
+def _numbered(lines: list[int]) -> list[tuple[int, int]]:
+    """Each line with how often it has occurred before."""
+    seen: Counter = Counter()
+    found = []
+    for h in lines:
+        found.append((h, seen[h]))
+        seen[h] += 1
+    return found
 
 
 def _anchors(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Lines that occur once in both texts, as the longest run in the order of both."""
+    """Lines that occur once in both texts, as the longest run in the order of both.
+
+    If there are none, the first occurrences of a line match, the second ones, and so on.
+    """
     once_a, once_b = Counter(a), Counter(b)
     place = {h: i for i, h in enumerate(a) if once_a[h] == 1}
     pairs = [(place[h], j) for j, h in enumerate(b) if once_b[h] == 1 and h in place]
+    if not pairs:
+        place = {h: i for i, h in enumerate(_numbered(a))}
+        pairs = [(place[h], j) for j, h in enumerate(_numbered(b)) if h in place]
     tops: list[int] = []  # least last place in a of a run of each length
     runs: list[int] = []  # which pair that is
     before = [-1] * len(pairs)
@@ -61,16 +99,26 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 
 
 def shared_blocks(earlier: list[int], later: list[int], words: list[int], min_words: int) -> list[int]:
-    """Numbers of the lines of ``later`` that lie in common blocks of at least ``min_words`` words."""
-    found, block, last = [], [], None
-    for i, j in [*align(earlier, later), (-2, -2)]:
-        if last != (i - 1, j - 1):
-            if sum(words[x] for x in block) >= min_words:
-                found += block
-            block = []
-        block.append(j)
-        last = (i, j)
-    return found
+    """Numbers of the lines of ``later`` that lie in common blocks of at least ``min_words`` words.
+
+    The rest is aligned again until nothing is found, for blocks in another order and further copies.
+    """
+    found: list[int] = []
+    rest = list(range(len(later)))
+    while rest:
+        blocks: list[list[int]] = []
+        last = (-2, -2)
+        for i, j in align(earlier, [later[x] for x in rest]):
+            if last != (i - 1, rest[j] - 1):
+                blocks.append([])
+            blocks[-1].append(rest[j])
+            last = (i, rest[j])
+        gone = {x for block in blocks if sum(words[x] for x in block) >= min_words for x in block}
+        if not gone:
+            break
+        found += gone
+        rest = [x for x in rest if x not in gone]
+    return sorted(found)
 
 
 def remove_shared_blocks(
@@ -100,11 +148,23 @@ def remove_shared_blocks(
         ),
         "line-dedup",
     )
-    # Hashes with the first document that has them; lines without a word point nowhere.
-    places = lines.select(*key, F.explode(F.arrays_zip("lines", "words")).alias("x")).where("x.words > 0")
-    places = places.select(*key, F.col("x.lines").alias("line")).distinct()
-    first = places.groupBy("line").agg(F.min(F.struct(*key)).alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = places.join(first, "line").where("first.doc < doc").select(*key, "first").distinct()
+    kind = rows.schema["doc"].dataType.simpleString()
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                run_hashes(np.array(h.values, dtype=np.int64), np.array(w.values, dtype=np.int64), min_words)
+                for h, w in zip(batch.column("lines"), batch.column("words"))
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc"), batch.column("print"), pa.array(found, pa.list_(pa.int64()))], names=[*key, "runs"]
+            )
+
+    # Runs with the first document that has them.
+    places = bound_batches(lines).select(*key, "lines", "words").mapInArrow(runs, f"doc {kind}, print long, runs array<long>")
+    places = store(places.select(*key, F.explode("runs").alias("run")), "line-dedup")
+    first = places.groupBy("run").agg(F.min(F.struct(*key)).alias("first"), F.count("*").alias("n")).where("n > 1")
+    pairs = places.join(first, "run").where("first.doc < doc").select(*key, "first").distinct()
     earlier = lines.select(F.struct(*key).alias("first"), F.col("lines").alias("earlier")).dropDuplicates(["first"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +178,6 @@ def remove_shared_blocks(
                 names=[*key, "removed"],
             )
 
-    kind = rows.schema["doc"].dataType.simpleString()
     aligned = (
         pairs.join(earlier, "first")
         .join(lines.dropDuplicates(key), key)

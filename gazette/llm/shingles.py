@@ -15,15 +15,17 @@ _SPACES[[0x20, *range(0x09, 0x0E)]] = True
 _BYTES[_SPACES] = 0
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        return np.concatenate([[np.uint64(1)], np.cumprod(np.full(n - 1, base, dtype=np.uint64))]).astype(np.uint64)
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, modulo 2 ** 64."""
+    factors = np.full(n, base, dtype=np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors, dtype=np.uint64)
 
 
 _RANKS = _RANDOM.integers(1, 1 << 63, 4096, dtype=np.uint64)  # one constant for each rank
 _BASE = 0xD6E8FEB86659FD93
-_UP = _powers(_BASE, SEGMENT)
-_DOWN = _powers(pow(_BASE, -1, 1 << 64), SEGMENT)
+_UP = powers(_BASE, SEGMENT)
+_DOWN = powers(pow(_BASE, -1, 1 << 64), SEGMENT)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

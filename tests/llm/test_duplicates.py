@@ -102,3 +102,28 @@ def test_shared_passages_stay_in_the_first_document_only(spark):
     }
     assert line_dedup.remove_shared_blocks(documents(spark)).count() == documents(spark).count()
     assert line_dedup.remove_shared_blocks(no_documents(spark)).count() == 0
+
+
+def test_every_repeated_passage_goes_in_any_order(spark):
+    """Passages of short lines, moved, repeated and dealt over documents, stay only where they come first."""
+    draw, rows, expected, seen = random.Random(8), [], {}, set()
+    passages = ["\n".join(f"line {p} {n} of this passage" for n in range(draw.randint(2, 4))) for p in range(25)]
+    for doc in range(30):
+        parts = [draw.choice(passages) for _ in range(draw.randint(1, 8))]
+        own = [f"only here {doc} {i}" for i in range(len(parts))]
+        rows.append((doc, "\n".join(f"{o}\n{p}" for o, p in zip(own, parts))))
+        expected[doc] = "\n".join(o if p in seen else f"{o}\n{p}" for o, p in zip(own, parts))
+        seen |= set(parts)
+    found = line_dedup.remove_shared_blocks(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == expected
+
+
+def test_runs_cover_every_line_of_a_long_enough_block():
+    draw = random.Random(4)
+    for _ in range(100):
+        words = np.array([draw.randrange(9) for _ in range(draw.randrange(12))], dtype=np.int64)
+        lines = np.array([draw.randrange(1 << 40) for _ in words], dtype=np.int64)
+        runs = line_dedup.run_hashes(lines, words, 10)
+        assert bool(len(runs)) == (words.sum() >= 10)
+        inside = np.concatenate([[5, 6], lines, [7]]), np.concatenate([[3, 0], words, [2]])
+        assert np.isin(runs, line_dedup.run_hashes(*inside, 10)).all()
