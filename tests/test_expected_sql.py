@@ -2,7 +2,7 @@
 
 import pytest
 
-from gazette.plans import cleaning, conversion, ingest, reports
+from gazette.plans import cleaning, conversion, ingest, reports, subjects
 from gazette.streaming import articles as article_streams
 from gazette.streaming import deliveries as delivery_streams
 from tests.compare import assert_same
@@ -53,6 +53,9 @@ CASES = [
     (ingest.late_deliveries, ingest.LATE_DELIVERIES_SQL),
     (ingest.ledger_reconciliation, ingest.LEDGER_RECONCILIATION_SQL),
     (conversion.redelivery_changes, conversion.REDELIVERY_CHANGES_SQL),
+    (subjects.related_tags, subjects.RELATED_TAGS_SQL),
+    (subjects.rising_tags, subjects.RISING_TAGS_SQL),
+    (subjects.author_output, subjects.AUTHOR_OUTPUT_SQL),
 ]
 
 
