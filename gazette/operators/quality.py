@@ -220,8 +220,9 @@ def keep_latest(
     ts_type = dict(df.dtypes)[order_by]
     ts = F.col(order_by) if ts_type.startswith("timestamp") else parse_pub_date(order_by)
     # Copies still tied after time and tie-break: the one from the later file
-    # month is kept, so the choice does not depend on partitioning.
-    later_file = [(-F.coalesce(F.col(c), F.lit(0))).alias(f"f_{c}") for c in ("year", "month") if c in df.columns]
+    # month is kept, then the longest, so the choice does not depend on partitioning.
+    last = [c for c in ("year", "month", "word_count") if c in df.columns]
+    later_file = [(-F.coalesce(F.col(c), F.lit(-1))).alias(f"f_{c}") for c in last]
     tie = F.col(tie_break) if tie_break in df.columns else F.lit(None).cast("string")
     rank = F.struct(
         ts.isNull().alias("a"),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from gazette.plans import cleaning, conversion, ingest, reports, subjects
+from gazette.plans import cleaning, conversion, ingest, merging, reports, subjects
 from gazette.streaming import articles as article_streams
 from gazette.streaming import deliveries as delivery_streams
 from tests.compare import assert_same
@@ -100,3 +100,12 @@ def test_months_do_not_depend_on_the_session_time_zone(spark):
                     f"SELECT * EXCLUDE (first_received_at, first_ok_at, month_end) FROM ({ingest.LATE_DELIVERIES_SQL})")
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_merged_archives(spark, sf):
+    root = data_root(sf)
+    merged = merging.merge_archives(spark, root)
+    assert merged.columns == [*merging.ARTICLE_COLUMNS, "year", "month"]
+    assert assert_same(merged.select(*merging.MERGED_KEYS), root, merging.MERGED_KEYS_SQL) > 0
+    assert merged.where("keywords is null or keywords_raw is null and keywords <> '[]'").count() == 0
