@@ -23,8 +23,8 @@ from gazette.llm.storage import bound_batches, store
 _BASE = 0xD6E8FEB86659FD93
 
 
-def run_hashes(lines: np.ndarray, words: np.ndarray, min_words: int) -> np.ndarray:
-    """Distinct hashes of the shortest runs of lines with ``min_words`` words.
+def _runs(lines: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of the shortest runs of lines with ``min_words`` words.
 
     One run starts at each line with words and one ends there, so every line of
     a longer common block lies in a run that both texts have.
@@ -37,7 +37,12 @@ def run_hashes(lines: np.ndarray, words: np.ndarray, min_words: int) -> np.ndarr
     end = np.concatenate([ends[ends <= n], filled[starts >= 0] + 1])
     terms = lines.view(np.uint64) * powers(_BASE, n)
     before = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(terms, dtype=np.uint64)])
-    return np.unique(mix((before[end] - before[start]) * powers(pow(_BASE, -1, 1 << 64), n)[start])).view(np.int64)
+    return start, end, mix((before[end] - before[start]) * powers(pow(_BASE, -1, 1 << 64), n)[start]).view(np.int64)
+
+
+def run_hashes(lines: np.ndarray, words: np.ndarray, min_words: int) -> np.ndarray:
+    """Distinct hashes of the shortest runs of lines with ``min_words`` words."""
+    return np.unique(_runs(lines, words, min_words)[2])
 
 
 def _numbered(lines: list[int]) -> list[tuple[int, int]]:
@@ -98,25 +103,33 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
-def shared_blocks(earlier: list[int], later: list[int], words: list[int], min_words: int) -> list[int]:
+def shared_blocks(
+    earlier: np.ndarray, earlier_words: np.ndarray, later: np.ndarray, words: np.ndarray, min_words: int
+) -> list[int]:
     """Numbers of the lines of ``later`` that lie in common blocks of at least ``min_words`` words.
 
-    The rest is aligned again until nothing is found, for blocks in another order and further copies.
+    The rest is aligned again for blocks in another order and further copies,
+    until all runs that both texts have are found. An alignment can prefer
+    short common lines to a block that crosses them, and blocks can overlap;
+    the lines of shared runs that are left then go as well.
     """
-    found: list[int] = []
-    rest = list(range(len(later)))
-    while rest:
+    start, end, runs = _runs(later, words, min_words)
+    shared = np.isin(runs, run_hashes(earlier, earlier_words, min_words))
+    missing = {x for i, j in set(zip(start[shared].tolist(), end[shared].tolist())) for x in range(i, j)}
+    found: set[int] = set()
+    first, second, counts = earlier.tolist(), later.tolist(), words.tolist()
+    rest = list(range(len(second)))
+    while missing:
         blocks: list[list[int]] = []
         last = (-2, -2)
-        for i, j in align(earlier, [later[x] for x in rest]):
+        for i, j in align(first, [second[x] for x in rest]):
             if last != (i - 1, rest[j] - 1):
                 blocks.append([])
             blocks[-1].append(rest[j])
             last = (i, rest[j])
-        gone = {x for block in blocks if sum(words[x] for x in block) >= min_words for x in block}
-        if not gone:
-            break
-        found += gone
+        gone = {x for block in blocks if sum(counts[x] for x in block) >= min_words for x in block} or missing
+        found |= gone
+        missing -= gone
         rest = [x for x in rest if x not in gone]
     return sorted(found)
 
@@ -165,13 +178,16 @@ def remove_shared_blocks(
     places = store(places.select(*key, F.explode("runs").alias("run")), "line-dedup")
     first = places.groupBy("run").agg(F.min(F.struct(*key)).alias("first"), F.count("*").alias("n")).where("n > 1")
     pairs = places.join(first, "run").where("first.doc < doc").select(*key, "first").distinct()
-    earlier = lines.select(F.struct(*key).alias("first"), F.col("lines").alias("earlier")).dropDuplicates(["first"])
+    earlier = lines.select(
+        F.struct(*key).alias("first"), F.col("lines").alias("earlier"), F.col("words").alias("earlier_words")
+    ).dropDuplicates(["first"])
+    sides = ["earlier", "earlier_words", "lines", "words"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed = [
-                shared_blocks(a.as_py(), b.as_py(), w.as_py(), min_words)
-                for a, b, w in zip(batch.column("earlier"), batch.column("lines"), batch.column("words"))
+                shared_blocks(*(np.array(x.values, dtype=np.int64) for x in pair), min_words)
+                for pair in zip(*(batch.column(c) for c in sides))
             ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc"), batch.column("print"), pa.array(removed, pa.list_(pa.int32()))],
@@ -181,7 +197,7 @@ def remove_shared_blocks(
     aligned = (
         pairs.join(earlier, "first")
         .join(lines.dropDuplicates(key), key)
-        .select(*key, "earlier", "lines", "words")
+        .select(*key, *sides)
         .mapInArrow(compare, f"doc {kind}, print long, removed array<int>")
         .where(F.size("removed") > 0)
     )

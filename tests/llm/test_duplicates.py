@@ -118,6 +118,21 @@ def test_every_repeated_passage_goes_in_any_order(spark):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == expected
 
 
+def test_passages_go_that_cross_or_overlap_other_common_lines(spark):
+    passage, tail = prose(30, 12).replace(".", ""), "five words close the passage"
+    rows = [
+        (1, f"Read more\n{passage}"),
+        (2, f"{passage}\nown line\nRead more"),
+        (3, f"{passage}\nseven more words stand in this line\nown\nseven more words stand in this line\n{tail}"),
+        (4, f"{passage}\nseven more words stand in this line\n{tail}"),
+    ]
+    found = line_dedup.remove_shared_blocks(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = {r["doc_id"]: r["text"] for r in found.collect()}
+    assert texts[1] == rows[0][1]
+    assert texts[2] == "own line\nRead more"
+    assert texts[4] == ""
+
+
 def test_runs_cover_every_line_of_a_long_enough_block():
     draw = random.Random(4)
     for _ in range(100):
