@@ -1,26 +1,66 @@
 """Removing passages that a document shares with an earlier one, by alignment.
 
-Lines are hashed in the shortest runs that are long enough to be deleted, which
-few documents share by chance. A run that occurs in several documents points
-each of them to the first one that has it. These pairs are aligned line by line
-with a patience diff, and the common blocks are deleted from the later document.
+Lines are cut into sentences, so that a passage is also found inside a line. The
+sentences are hashed in the shortest runs that are long enough to be deleted,
+which few documents share by chance. A run that occurs in several documents
+points each of them to the first one that has it. These pairs are aligned
+sentence by sentence with a patience diff, and the common blocks are deleted
+from the later document. In the functions on hashes, a line is one sentence.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazette.llm.shingles import mix, powers
 from gazette.llm.storage import bound_batches, store
+from gazette.operators.common import broadcast_if_small
 
 _BASE = 0xD6E8FEB86659FD93
+_END = re.compile(r"""[.!?…。！？](?:(?<=[。！？])|['")\]»”’]{0,2} +)""")
+
+
+def sentences(line: str) -> list[str]:
+    """The sentences of a line, each with the spaces after it; joined they are the line again."""
+    ends = [m.end() for m in _END.finditer(line) if m.end() < len(line)]
+    return [line[i:j] for i, j in zip([0, *ends], [*ends, len(line)])]
+
+
+def sentence_hashes(text: str) -> tuple[np.ndarray, list[int]]:
+    """Hash of every sentence of a text, without the white space after it, and its number of words."""
+    found = [s.rstrip() for line in text.split("\n") for s in sentences(line)]
+    hashes = b"".join(blake2b(s.encode(errors="surrogateescape"), digest_size=8).digest() for s in found)
+    return np.frombuffer(hashes, dtype=np.int64), [len(s.split()) for s in found]
+
+
+def without_sentences(text: str, removed: set[int]) -> tuple[str, list[int]]:
+    """The text without the sentences of these numbers, and the numbers of the lines they were in.
+
+    A line that loses all its sentences goes with its line break; all other text stays as it is.
+    """
+    kept, changed, at = [], [], 0
+    for number, line in enumerate(text.split("\n")):
+        own = sentences(line)
+        left = [s for i, s in enumerate(own, at) if i not in removed]
+        at += len(own)
+        if len(left) < len(own):
+            changed.append(number)
+            line = "".join(left)
+            if at - 1 in removed:  # the space before a deleted end
+                line = line.rstrip(" ")
+        if left:
+            kept.append(line)
+    return "\n".join(kept), changed
 
 
 def _runs(lines: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,31 +177,36 @@ def shared_blocks(
 def remove_shared_blocks(
     docs: DataFrame, min_words: int = 10, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Delete from every document the blocks of lines that an earlier one has.
+    """Delete from every document the passages that an earlier one has.
 
-    Documents are ordered by id. A block is a run of equal lines in both; it
-    goes if it has at least ``min_words`` words, so short formulas that many
-    texts share by chance stay. The first document with a line always keeps it.
+    Documents are ordered by id. A passage is a run of equal sentences in both,
+    over any number of lines; it goes if it has at least ``min_words`` words, so
+    short formulas that many texts share by chance stay. The first document
+    with a passage always keeps it. White space after a sentence doesn't count.
 
     Returns the columns of ``docs`` with the shortened text, and
-    ``removed_lines``, the numbers (from 0) of the deleted lines or null; an
-    input column of that name is replaced. A text without shared blocks is
-    unchanged, null and empty ones too; a text that is all shared becomes
-    empty. Rows with a null id, and rows that share an id, are not compared
-    with each other. An empty table gives an empty result.
+    ``removed_lines``, the numbers (from 0) of the lines that were deleted or
+    lost sentences, or null; an input column of that name is replaced. A text
+    without shared passages is unchanged, null and empty ones too; a text that
+    is all shared becomes empty. Rows with a null id, and rows that share an id,
+    are not compared with each other. An empty table gives an empty result.
     """
     text, key = F.col(f"`{text_column}`"), ["doc", "print"]
-    rows = docs.select(F.col(f"`{id_column}`").alias("doc"), F.xxhash64(text).alias("print"), text.alias("text"))
-    split = F.split("text", "\n")
+    rows = docs.select(F.col(f"`{id_column}`").alias("doc"), F.xxhash64(text).alias("print"), text.cast("binary").alias("text"))
+    kind = rows.schema["doc"].dataType.simpleString()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [sentence_hashes(t.as_py().decode(errors="surrogateescape")) for t in batch.column("text")]
+            lines, words = (pa.array([x[i] for x in found], pa.list_(t)) for i, t in enumerate((pa.int64(), pa.int32())))
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("print"), lines, words], names=[*key, "lines", "words"])
+
     lines = store(
-        rows.where("doc is not null and text is not null").select(
-            *key,
-            F.transform(split, lambda x: F.xxhash64(x)).alias("lines"),
-            F.transform(split, lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words"),
-        ),
+        bound_batches(rows)
+        .where("doc is not null and text is not null")
+        .mapInArrow(cut, f"doc {kind}, print long, lines array<long>, words array<int>"),
         "line-dedup",
     )
-    kind = rows.schema["doc"].dataType.simpleString()
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,6 +222,7 @@ def remove_shared_blocks(
     places = bound_batches(lines).select(*key, "lines", "words").mapInArrow(runs, f"doc {kind}, print long, runs array<long>")
     places = store(places.select(*key, F.explode("runs").alias("run")), "line-dedup")
     first = places.groupBy("run").agg(F.min(F.struct(*key)).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = broadcast_if_small(store(first.select("run", "first"), "line-dedup"))
     pairs = places.join(first, "run").where("first.doc < doc").select(*key, "first").distinct()
     earlier = lines.select(
         F.struct(*key).alias("first"), F.col("lines").alias("earlier"), F.col("words").alias("earlier_words")
@@ -209,9 +255,21 @@ def remove_shared_blocks(
     joined = docs.select(*kept).join(
         removed.hint("merge"), (F.col(f"`{id_column}`") == F.col("doc")) & (F.xxhash64(text) == F.col("print")), "left"
     )
-    left = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("_removed", i)), "\n")
-    shortened = F.when(F.col("_removed").isNull(), text).otherwise(left).alias(text_column)
-    return joined.select(
-        *(shortened if c == text_column else F.col(f"`{c}`") for c in docs.columns if c.lower() != "removed_lines"),
-        F.col("_removed").alias("removed_lines"),
+
+    @F.pandas_udf("text binary, lines array<int>")
+    def shorten(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
+        found = [
+            (None, None) if t is None else without_sentences(t.decode(errors="surrogateescape"), set(r.tolist()))
+            for t, r in zip(texts, removed)
+        ]
+        new = [t if t is None else t.encode(errors="surrogateescape") for t, _ in found]
+        return pd.DataFrame({"text": new, "lines": [x for _, x in found]})
+
+    # Only texts that lose something go through Python, and once.
+    changed = F.when(F.col("_removed").isNotNull(), text.cast("binary"))
+    names = [c for c in docs.columns if c.lower() != "removed_lines"]
+    found = joined.select(*kept, "_removed", shorten.asNondeterministic()(changed, F.col("_removed")).alias("_found"))
+    shortened = F.when(F.col("_removed").isNull(), text).otherwise(F.col("_found.text").cast("string")).alias(text_column)
+    return found.select(
+        *(shortened if c == text_column else F.col(f"`{c}`") for c in names), F.col("_found.lines").alias("removed_lines")
     )

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from gazette.llm import components, line_dedup, near_duplicates, shingles
 from tests.llm.samples import documents, no_documents, prose
@@ -133,6 +134,19 @@ def test_passages_go_that_cross_or_overlap_other_common_lines(spark):
     assert texts[4] == ""
 
 
+def test_passages_inside_a_line_go_and_the_rest_stays_as_it_is(spark):
+    passage = "The old mill by the river was sold to seven farmers. They keep their sheep in it now."
+    rows = [
+        (1, f"First line.\n{passage} More of the first text."),
+        (2, f"Who owns it?  {passage} Say why!\n\n  Next line. \n{passage}\nLast. {passage}"),
+    ]
+    found = line_dedup.remove_shared_blocks(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in found.select("doc_id", "text", F.col("removed_lines").cast("string")).collect()} == {
+        (*rows[0], None),
+        (2, "Who owns it?  Say why!\n\n  Next line. \nLast.", "[0, 3, 4]"),
+    }
+
+
 def test_runs_cover_every_line_of_a_long_enough_block():
     draw = random.Random(4)
     for _ in range(100):
