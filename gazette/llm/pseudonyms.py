@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from gazette.llm.storage import bound_batches
 
 ROUNDS = 8
+CHUNK = 64  # characters permuted at once; half of them hold fewer bits than the round function gives
 
 
 class Feistel:
@@ -51,17 +52,19 @@ class Feistel:
         """Permute ASCII digits and letters after the first ``fixed`` of them; each keeps its class and case."""
         places = [(i, start, size) for i, c in enumerate(text) for start, size in _CLASSES if start <= c < chr(ord(start) + size)]
         places = places[fixed:]
-        value, total = 0, 1
-        for i, start, size in places:
-            value, total = value * size + ord(text[i]) - ord(start), total * size
-        if total == 1:
-            return text
-        shape = "".join(start for _, start, _ in places)
-        value = self.permute(value, total, f"{kind}|{shape}")
-        out = list(text)
-        for i, start, size in reversed(places):
-            value, rest = divmod(value, size)
-            out[i] = chr(ord(start) + rest)
+        out, before = list(text), ""
+        for at in range(0, len(places), CHUNK):
+            chunk = places[at : at + CHUNK]
+            value, total = 0, 1
+            for i, start, size in chunk:
+                value, total = value * size + ord(text[i]) - ord(start), total * size
+            shape = "".join(start for _, start, _ in chunk)
+            value = self.permute(value, total, f"{kind}|{shape}{before}")
+            for i, start, size in reversed(chunk):
+                value, rest = divmod(value, size)
+                out[i] = chr(ord(start) + rest)
+            # Each chunk depends on those before it.
+            before = "|" + hashlib.blake2b((before + "".join(out[i] for i, _, _ in chunk)).encode()).hexdigest()
         return "".join(out)
 
 
@@ -145,7 +148,7 @@ def _secret(value: str, net: Feistel) -> str | None:
 KINDS: list[tuple[str, str, Callable[[str, Feistel], str | None]]] = [
     ("email", r"(?<![\w.+-])[\w.+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b", _email),
     ("secret", r"\bAKIA[0-9A-Z]{16}\b", _secret),
-    ("secret", r"\b(?i:password|passwd|secret|api_key|token) {0,2}[=:] {0,2}[\"']?[\w+/.-]{6,200}", _secret),
+    ("secret", r"(?i:password|passwd|secret|api_key|token) {0,2}[=:] {0,2}[\"']?[\w+/.-]{6,}", _secret),
     ("date", r"(?<![\d.-])\d{4}-\d{2}-\d{2}(?![\d-])", _date("ymd")),
     ("date", r"(?<![\d.])\d{2}\.\d{2}\.\d{4}(?![\d])", _date("dmy")),
     ("date", r"(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])", _date("mdy")),

@@ -69,6 +69,20 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonyms.pseudonymize(no_documents(spark), b"key").count() == 0
 
 
+def _replaced(text):
+    return pseudonyms.replace_spans(text, pseudonyms.find_personal_data(text, pseudonyms.Feistel(b"key")))
+
+
+def test_long_secrets_are_replaced_to_their_end():
+    # Secrets made up for the test.
+    secret = "".join(random.Random(5).choices("abcdefghijkmnopqrstuvwxyzABCDEFGH0123456789", k=700))
+    for name in ("token=", "client_secret=", "DB_PASSWORD="):
+        new = _replaced(f"{name}{secret} end")
+        assert new.startswith(name) and new.endswith(" end") and len(new) == len(name) + 704
+        same = [a == b for a, b in zip(new[len(name) :], secret)]
+        assert all(sum(same[i : i + 35]) < 15 for i in range(0, 700, 35))
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1_000])
 def test_permutations_are_one_to_one(size):
     net = pseudonyms.Feistel(b"key")
