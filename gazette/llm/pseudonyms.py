@@ -86,6 +86,11 @@ def _card(value: str, net: Feistel) -> str | None:
     return re.sub(r"\d", lambda _: next(new), value)
 
 
+def _card_ends(value: str) -> list[int]:
+    """Where a card number can end, longest first: other digits can follow it after a space or hyphen."""
+    return [len(value), *(m.start() for m in reversed([*re.finditer("[ -]", value)]) if m.start() >= 13)]
+
+
 def _address(value: str, net: Feistel) -> str | None:
     parts = value.split(".")
     if any(int(p) > 255 or str(int(p)) != p for p in parts):
@@ -170,12 +175,15 @@ def find_personal_data(text: str, net: Feistel) -> list[tuple[int, int, str, str
         if kind == "email" and "@" not in text or kind not in ("email", "secret") and not has_digit:
             continue
         for m in pattern.finditer(text):
-            if taken and not taken.isdisjoint(range(*m.span())):
-                continue
-            new = replace(m[0], net)
-            if new is not None:
-                taken.update(range(*m.span()))
-                found.append((m.start(), len(m[0]), kind, new))
+            for length in _card_ends(m[0]) if kind == "card" else [len(m[0])]:
+                place = range(m.start(), m.start() + length)
+                if taken and not taken.isdisjoint(place):
+                    continue
+                new = replace(m[0][:length], net)
+                if new is not None:
+                    taken.update(place)
+                    found.append((m.start(), length, kind, new))
+                    break
     return sorted(found)
 
 

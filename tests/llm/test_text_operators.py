@@ -83,6 +83,14 @@ def test_long_secrets_are_replaced_to_their_end():
         assert all(sum(same[i : i + 35]) < 15 for i in range(0, 700, 35))
 
 
+@pytest.mark.parametrize("after", [" 123", "-123", " 12/27", " 12/27/2027", " 1 2 3"])
+def test_cards_are_replaced_before_other_digits(after):
+    card = "4111 1111 1111 1111"  # a test number that no one holds
+    new = _replaced(card + after)
+    assert new[:19] != card and pseudonyms.luhn_digit(re.sub(r"\D", "", new[:18])) == new[18]
+    assert len(new) == len(card + after)
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1_000])
 def test_permutations_are_one_to_one(size):
     net = pseudonyms.Feistel(b"key")
