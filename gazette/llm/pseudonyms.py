@@ -139,6 +139,19 @@ def _date(order: str) -> Callable[[str, Feistel], str | None]:
     return date
 
 
+def _slashed_date(value: str, net: Feistel) -> str | None:
+    """Month first where that is a date, else day first.
+
+    A date that can only be read day first becomes another such date, so both kinds stay apart.
+    """
+    new = _date("mdy")(value, net)
+    if new is None:
+        new = _date("dmy")(value, net)
+        while new is not None and int(new[:2]) <= 12:
+            new = _date("dmy")(new, net)
+    return new
+
+
 def _email(value: str, net: Feistel) -> str | None:
     name, domain = value.split("@")
     return f"{net.letters(name, 'email|' + domain.lower())}@{domain}"
@@ -156,7 +169,7 @@ KINDS: list[tuple[str, str, Callable[[str, Feistel], str | None]]] = [
     ("secret", r"(?i:password|passwd|secret|api_key|token) {0,2}[=:] {0,2}[\"']?[\w+/.-]{6,}", _secret),
     ("date", r"(?<![\d.-])\d{4}-\d{2}-\d{2}(?![\d-])", _date("ymd")),
     ("date", r"(?<![\d.])\d{2}\.\d{2}\.\d{4}(?![\d])", _date("dmy")),
-    ("date", r"(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])", _date("mdy")),
+    ("date", r"(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])", _slashed_date),
     ("social", r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", _social),
     ("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
     ("card", r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d])", _card),

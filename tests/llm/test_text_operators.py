@@ -91,6 +91,14 @@ def test_cards_are_replaced_before_other_digits(after):
     assert len(new) == len(card + after)
 
 
+def test_dates_with_slashes_in_either_order():
+    days = [f"{d:02}/{m:02}/{y}" for y in (1999, 2000) for m in range(1, 13) for d in range(1, 29)]
+    new = [_replaced(d) for d in days]
+    assert len(set(new)) == len(days) and sum(a == b for a, b in zip(new, days)) < 3
+    assert all((a[:2] > "12") == (b[:2] > "12") for a, b in zip(new, days))
+    assert _replaced("31/02/1999") == "31/02/1999"
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1_000])
 def test_permutations_are_one_to_one(size):
     net = pseudonyms.Feistel(b"key")
