@@ -40,9 +40,10 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """Sample text of each language, at most ``sample_bytes`` of it.
 
-    Draws up to ``sample_texts`` texts of a language at random, drops copies
-    and takes an equal share of each from its middle, so the sample is bounded
-    however many rows there are. Rows without text or language are left out.
+    Takes the middle of every text, drops copies, which differ in no letter
+    there, and draws up to ``sample_texts`` of a language at random. Each has an
+    equal share, so the sample is bounded however many rows there are. Rows
+    without text or language are left out.
     """
     share = 4 * sample_bytes // sample_texts
     text = F.col(f"`{text_column}`")
@@ -55,6 +56,9 @@ def learn_dictionaries(
             F.xxhash64(F.reverse(text)).alias("order"),
         )
         .where("lang is not null and text rlike '\\\\p{L}'")
+        .groupBy("lang", F.xxhash64(F.trim(F.lower(F.regexp_replace("text", r"[^\p{L}]+", " ")))).alias("copy"))
+        .agg(F.min(F.struct("order", "text")).alias("least"))
+        .select("lang", "least.*")
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= sample_texts)
         .collect()

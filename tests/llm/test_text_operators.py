@@ -48,6 +48,13 @@ def test_language_of_odd_texts(spark):
     assert {r["lang_pred"] for r in unlearned.collect()} == {"und"}
 
 
+def test_copies_take_no_place_in_a_language_sample(spark):
+    texts = [prose(i, 30) for i in range(6)]
+    df = spark.createDataFrame([(t, "en") for t in texts for _ in range(6)], "text string, lang string")
+    sample = langid.learn_dictionaries(df, sample_texts=6)["en"].decode()
+    assert all(langid.normalize(t) in sample for t in texts)
+
+
 # Values of each kind, made up for the test.
 PRIVATE = "pay 4111 1111 1111 1111 or 4111-1111-1111-1111, call +1 (612) 555-4887, 10.0.0.255, born 1987-02-28, ann.lee@mail.example"
 PLAIN = "4111 1111 1111 1112 and 2021-02-30 and 300.1.1.1 and version 2.0.1"
