@@ -12,18 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from gazette.functions.text import headline_words, tokenize
-from gazette.operators.common import broadcast_if_small
 from gazette.operators.quality import require_not_null
 
 MIN_HEADLINES = 1000
 CLOUD_DESKS = 3
 CLOUD_WORDS = 60
 
-# Heavy-hitter sketch: words at or above ``support`` of a desk's word total
-# are reported; the hashed pre-count uses this many buckets per hash row.
+# Words at or above this share of a desk's word total are reported as frequent.
 HEAVY_SUPPORT = 0.01
-SKETCH_BUCKETS = 4096
-SKETCH_ROWS = 3
 
 
 def headlines(df: DataFrame, group: str = "news_desk", text: str = "headline_main") -> DataFrame:
@@ -124,45 +120,15 @@ def heavy_terms(
     text: str = "headline_main",
     min_rows: int = MIN_HEADLINES,
     support: float = HEAVY_SUPPORT,
-    buckets: int = SKETCH_BUCKETS,
-    rows: int = SKETCH_ROWS,
 ) -> DataFrame:
-    """Frequent words per eligible desk without counting the whole vocabulary.
-
-    A count-min style pre-pass counts word occurrences in ``buckets`` hash
-    buckets for each of ``rows`` independent hashes; a bucket count is an
-    upper bound for every word in it, so a word reaching ``support`` of the
-    desk total T lies in heavy buckets on every row. At most 1/support
-    buckets per row can be heavy, so the heavy set is small and bounded. Only
-    words in heavy buckets on every row are then counted exactly, which gives
-    ``est`` equal to the true count for every reported word. ``total`` is T.
+    """Words that make up at least ``support`` of all words of an eligible desk.
+
+    ``est`` is the exact count of the word and ``total`` that of all words of the desk.
     """
-    base = headlines(df, group, text)
-    eligible = frequent_groups(base, group, text, min_rows).select(group)
-    words = headline_words(base.join(eligible, group, "left_semi"), text, "word")
-    hashed = words.select(
-        group,
-        "word",
-        *[F.pmod(F.xxhash64(F.lit(r), "word"), F.lit(buckets)).alias(f"_b{r}") for r in range(rows)],
-    )
-    totals = words.groupBy(group).agg(F.count(F.lit(1)).alias("total"))
-    # All hash rows are counted in one aggregate keyed by (desk, row, bucket).
-    per_bucket = hashed.select(
-        group, F.posexplode(F.array(*[F.col(f"_b{r}") for r in range(rows)])).alias("_row", "_bucket")
-    ).groupBy(group, "_row", "_bucket").agg(F.count(F.lit(1)).alias("_c"))
-    # At most 1/support buckets per desk and row can be heavy.
-    hot = broadcast_if_small(
-        per_bucket.join(totals, group)
-        .filter(_at_least(F.col("_c"), support, F.col("total")))
-        .select(group, "_row", "_bucket")
-    )
-    heavy = hashed
-    for r in range(rows):
-        in_row = hot.filter(F.col("_row") == r).select(group, F.col("_bucket").alias(f"_b{r}"))
-        heavy = heavy.join(in_row, [group, f"_b{r}"], "left_semi")
-    exact = heavy.groupBy(group, "word").agg(F.count(F.lit(1)).alias("est"))
+    counts = eligible_term_counts(df, group, text, min_rows)
+    totals = counts.groupBy(group).agg(F.sum("n").alias("total"))
     return (
-        exact.join(totals, group)
-        .filter(_at_least(F.col("est"), support, F.col("total")))
-        .select(group, "word", F.col("est").cast("bigint"), F.col("total").cast("bigint"))
+        counts.join(totals, group)
+        .filter(_at_least(F.col("n"), support, F.col("total")))
+        .select(group, "word", F.col("n").cast("bigint").alias("est"), F.col("total").cast("bigint"))
     )
