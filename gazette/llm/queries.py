@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette.llm import (
+    fill_in_middle,
     langid,
     line_dedup,
     mixing,
     near_duplicates,
+    near_vectors,
     packing,
     pseudonyms,
     quality,
+    token_alignment,
     token_counts,
     token_files,
     top_k,
@@ -138,3 +141,29 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
         lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(64 * x.cast("double"))),
     )
     return top_k.exact_top_k(vectors.select("vec_id", steps.alias("embedding")), F.col("vec_id") % 20 == 0, 20)
+
+
+def near_vector_components(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of vectors with the same label and a cosine of 0.93 or more."""
+    return near_vectors.near_vector_groups(read_table(spark, root, "embeddings"), least_cosine=0.93)
+
+
+def fill_in_middle_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with the checksums of that text and of the one restored from it."""
+    moved = fill_in_middle.rearrange_documents(read_table(spark, root, "documents"))
+    return fill_in_middle.restore_documents(moved).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.col("text_sha256").alias("output_sha256"),
+        F.sha2("text", 256).alias("restored_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, with the checksum of the aligned groups."""
+    aligned = token_alignment.align_tokens(read_table(spark, root, "documents"))
+    checksum = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", checksum).drop("groups")
