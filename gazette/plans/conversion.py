@@ -7,21 +7,25 @@ and no article rows, and never stops the other files.
 from __future__ import annotations
 
 import datetime
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette.functions.dates import wall_clock
 from gazette.functions.paths import archive_month, archive_year
+from gazette.operators import history
 from gazette.operators import payloads as P
 from gazette.operators import sinks
 from gazette.operators import trends as A
 from gazette.operators.common import broadcast_if_small
 from gazette.session import run_folder
-from gazette.sources import read_deliveries
+from gazette.sources import month_files, read_deliveries, read_month_files, read_payload_files
 
 ARTICLES_TABLE = "articles"
 
+_LOG = logging.getLogger(__name__)
+
 
 def validate_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Envelope status and document count of every distinct delivery."""
@@ -197,6 +201,25 @@ def convert_and_load_archive(spark: SparkSession, root: str) -> DataFrame:
     return convert_and_load(spark, read_deliveries(spark, root), run_folder(spark, "convert"))
 
 
+def convert_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The articles table rebuilt from a folder of raw ``<feed>/<YYYY>/<MM>.json`` files.
+
+    Every file gets a status, the counts of good and failed files are logged
+    with the table's summary, and bad files give no rows.
+    """
+    summary = convert_and_load(spark, read_payload_files(spark, folder), run_folder(spark, "convert-files"))
+    _LOG.info("converted files of %s: %s", folder, summary.first().asDict())
+    return spark.table(ARTICLES_TABLE)
+
+
+def adopt_monthly_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The articles table replaced by the monthly ``YYYY-MM.parquet`` files of an older process."""
+    articles = read_month_files(spark, month_files(spark, folder))
+    count = sinks.rebuild_table(spark, articles, ARTICLES_TABLE, f"{run_folder(spark, 'adopt')}/table")
+    _LOG.info("adopted %d articles from %s", count, folder)
+    return spark.table(ARTICLES_TABLE)
+
+
 CONVERT_AND_LOAD_ARCHIVE_SQL = f"""
 WITH st AS ({_validated_sql(f'({_LATEST_SQL})')}),
 docs AS (SELECT unnest(json_extract(j, '$.response.docs[*]')) AS doc FROM st WHERE status = 'ok'),
@@ -299,3 +322,41 @@ SELECT p.file_path, p.previous_delivery_id, p.latest_delivery_id,
        coalesce(c.ids_changed, 0)::BIGINT AS ids_changed, coalesce(c.ids_same, 0)::BIGINT AS ids_same
 FROM pairs p LEFT JOIN counts c USING (file_path)
 """
+
+
+def article_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each article across re-deliveries, with the time it was valid.
+
+    The documents are stored first, so that each payload is parsed once.
+    """
+    files = P.classify_payloads(P.distinct_deliveries(read_deliveries(spark, root)))
+    folder = f"{run_folder(spark, 'history')}/files"
+    files.select("file_path", "delivery_id", "received_at", "status", "docs").write.parquet(folder)
+    return history.article_history(spark.read.parquet(folder))
+
+
+ARTICLE_HISTORY_SQL = f"""
+WITH ok AS (
+  SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY received_at, delivery_id) AS n,
+         lead(received_at) OVER (PARTITION BY file_path ORDER BY received_at, delivery_id) AS next_at
+  FROM ({_validated_sql('(SELECT DISTINCT * FROM deliveries)')}) WHERE status = 'ok'),
+docs AS (
+  SELECT file_path, delivery_id, received_at, n, next_at, unnest(d) AS doc, generate_subscripts(d, 1) AS position
+  FROM (SELECT *, json_extract(j, '$.response.docs[*]') AS d FROM ok)),
+flat AS (
+  SELECT file_path, delivery_id, received_at, n, next_at, position, {", ".join(f"{e} AS {c}" for c, e in _DOC_COLUMNS.items())}
+  FROM docs),
+held AS (
+  SELECT *, md5(to_json(struct_pack({", ".join(f"{c} := {c}" for c in history.VERSION_COLUMNS)}))::VARCHAR) AS content
+  FROM flat WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY file_path, id, n ORDER BY position DESC) = 1),
+runs AS (
+  SELECT *, n - row_number() OVER (PARTITION BY file_path, id, content ORDER BY n) AS run FROM held),
+versions AS (
+  SELECT file_path, id, content, run, min(n) AS first_n, max(n) AS last_n FROM runs GROUP BY ALL)
+SELECT v.file_path, v.id, row_number() OVER (PARTITION BY v.file_path, v.id ORDER BY first_n) AS version,
+       f.delivery_id, f.received_at AS valid_from, l.next_at AS valid_to, {", ".join(f"f.{c}" for c in history.VERSION_COLUMNS)}
+FROM versions v
+JOIN held f ON f.file_path = v.file_path AND f.id = v.id AND f.n = v.first_n
+JOIN held l ON l.file_path = v.file_path AND l.id = v.id AND l.n = v.last_n
+"""

@@ -1,108 +1,149 @@
 """Readers for files outside the archive tables: raw payload files and
 monthly article files written by other tools.
-
-Payload files use the raw archive layout ``<root>/<feed>/<YYYY>/<MM>.json``.
-
-Each file is one JSON value, read whole (a payload may span many lines).
-Spark's file readers produce no row for a zero-byte file, so those are
-added back from the reader's own file listing as empty payloads, which the
-envelope check reports as malformed.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from gazette.schemas import ARTICLE, ARTICLE_PARTITIONED
+
+_PAYLOAD_FILE = re.compile(r"([^/]+)/\d{4}/\d{2}\.json$")
 
-from gazette.schemas import ARTICLE, ARTICLE_PARTITIONED, DELIVERY
+# Payload text that a task holds before it hands it on.
+_HELD_BYTES = 16 << 20
 
-_FEED = r"([^/]+)/\d{4}/\d{2}\.json$"
-_COLUMNS = ["delivery_id", "feed", "file_path", "received_at", "payload", "_source_file", "_source_row"]
 
+def _entries(folder: str, recursive: bool) -> list[FileInfo]:
+    files, path = FileSystem.from_uri(folder)
+    return files.get_file_info(FileSelector(path, recursive=recursive, allow_not_found=True))
 
-def _same_spelling(path):
-    """One spelling of a local path (``file:///x`` and ``file:/x`` name the same file)."""
-    return F.regexp_replace(path, "^file:/+", "file:/")
 
+def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery rows for all payload files ``<feed>/<YYYY>/<MM>.json`` anywhere below ``folder``.
 
-def _as_deliveries(df: DataFrame) -> DataFrame:
-    """Delivery-shaped rows from (_source_file, received_at, payload)."""
-    return df.select(
-        F.xxhash64("_source_file").alias("delivery_id"),
-        F.regexp_extract("_source_file", _FEED, 1).alias("feed"),
-        F.col("_source_file").alias("file_path"),
+    ``delivery_id`` is a hash of the path, ``received_at`` the file's
+    modification time and ``feed`` the path segment before the year; a file of
+    zero length is an empty payload. Other files are left out, and a folder
+    without payload files, or none at all, gives no rows.
+
+    The driver only lists the first two levels of folders. Tasks list what is
+    below them and read the files, so the number of files is not bounded by the
+    driver's memory. ``folder`` is a path that every executor can reach, or a URI
+    that pyarrow knows (``file``, ``hdfs``, ``s3``, ``gs``).
+    """
+    scheme = folder.partition("://")[0] + "://" if "://" in folder else ""
+    tops = [e for e in _entries(folder, recursive=False) if e.type == FileType.Directory]
+    below = [e for top in tops for e in _entries(scheme + top.path, recursive=False) if e.type == FileType.Directory]
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch.column("folder").to_pylist():
+                found = [e for e in _entries(scheme + path, recursive=True) if _PAYLOAD_FILE.search(e.path)]
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "file_path": pa.array([e.path for e in found], pa.string()),
+                        "received_at": pa.array([e.mtime for e in found], pa.timestamp("us", "UTC")),
+                    }
+                )
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start, texts, held = 0, [], 0
+            for i, path in enumerate(batch.column("file_path").to_pylist(), 1):
+                files, name = FileSystem.from_uri(scheme + path)
+                with files.open_input_stream(name) as stream:
+                    texts.append(stream.read())
+                held += len(texts[-1])
+                if held > _HELD_BYTES or i == batch.num_rows:
+                    part = batch.slice(start, i - start)
+                    yield part.append_column("payload", pa.array(texts, pa.binary()))
+                    start, texts, held = i, [], 0
+
+    folders = spark.createDataFrame([(e.path,) for e in below], "folder string")
+    tasks = max(1, min(len(below), 10_000))
+    paths = folders.repartition(tasks).mapInArrow(listed, "file_path string, received_at timestamp")
+    # Folders differ in size, so the files are dealt out anew before they are read.
+    contents = paths.repartition("file_path").mapInArrow(read, "file_path string, received_at timestamp, payload binary")
+    return contents.select(
+        F.xxhash64("file_path").alias("delivery_id"),
+        F.regexp_extract("file_path", _PAYLOAD_FILE.pattern, 1).alias("feed"),
+        "file_path",
         "received_at",
-        "payload",
-        "_source_file",
+        F.col("payload").cast("string").alias("payload"),
+        F.col("file_path").alias("_source_file"),
         F.lit(0).cast("bigint").alias("_source_row"),
     )
 
 
-def read_payload_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Delivery rows for every payload file matching ``pattern``.
+_MONTH_FILE = r"(\d{4})-(\d{2})\.parquet(?:/[^/]*)?$"
 
-    ``delivery_id`` is a hash of the path, ``received_at`` the file's
-    modification time and ``feed`` the path segment before the year. A
-    pattern that matches nothing gives no rows.
-    """
-    try:
-        texts = spark.read.text(pattern, wholetext=True)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            empty = spark.createDataFrame([], DELIVERY)
-            return empty.select(*DELIVERY.fieldNames(), F.lit("").alias("_source_file"), F.lit(0).cast("bigint").alias("_source_row"))
-        raise
-    read = texts.select(
-        _same_spelling(F.col("_metadata.file_path")).alias("_source_file"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("payload"),
-    )
-    listed = spark.createDataFrame([(p,) for p in texts.inputFiles()], "_source_file STRING")
-    listed = listed.select(_same_spelling(F.col("_source_file")).alias("_source_file"))
-    missing = listed.join(read.select("_source_file"), "_source_file", "left_anti").select(
-        "_source_file", F.lit(None).cast("timestamp").alias("received_at"), F.lit("").alias("payload")
-    )
-    return _as_deliveries(read.unionByName(missing)).select(*_COLUMNS)
 
+def month_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the monthly files in ``folder``, one for each month of the archive."""
+    found = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.parquet").select("path")
+    paths = found.select(F.regexp_replace("path", r"(\.parquet)/[^/]*$", "$1").alias("path")).distinct().collect()
+    return sorted(r["path"] for r in paths)
 
-_MONTH_FILE = re.compile(r"(\d{4})-(\d{2})\.parquet/?$")
+
+def _as_declared(stored: dict[str, T.DataType], field: T.StructField) -> Column:
+    """A stored column under its declared type; one that holds only NULLs can have any type."""
+    name, kind, nothing = field.name, stored.get(field.name), F.lit(None).cast(field.dataType)
+    if kind is None:
+        return nothing.alias(name)
+    column = F.col(f"`{name}`")
+    if kind == field.dataType:
+        return column
+    nested = isinstance(field.dataType, T.ArrayType), isinstance(kind, T.ArrayType)
+    if nested[0] != nested[1]:
+        message = F.lit(f"{name} holds values stored as {kind.simpleString()}, which is not {field.dataType.simpleString()}")
+        return F.when(column.isNotNull(), F.raise_error(message).cast(field.dataType)).otherwise(nothing).alias(name)
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        column = F.when(~F.isnan(column), column)
+    return column.cast(field.dataType).alias(name)
 
 
 def read_month_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Article rows from monthly files written one per month by other tools.
 
     Such files are named ``YYYY-MM.parquet`` and their column types may
-    differ from month to month (an all-NULL column stored without a type,
-    whole numbers stored as floats), which a single Parquet scan refuses.
-    Each file is read on its own, cast to the declared article schema
-    (absent columns become NULL) and the months are unioned; year and month
-    come from the file name. The plan has one branch per month file, a
-    number bounded by the archive's calendar, not by its size.
+    differ from month to month (a column of NULLs stored as integers, whole
+    numbers as floats), which a single Parquet scan refuses. Files with equal
+    types are read by one scan, cast to the declared article schema (absent
+    columns become NULL), and the scans are unioned; year and month come from
+    the file name. A column stored under a type that cannot hold its values
+    fails the job with the column's name, unless it has none.
     """
-    frames = []
     for path in paths:
-        found = _MONTH_FILE.search(path)
-        if not found:
+        if not re.search(_MONTH_FILE, path):
             raise ValueError(f"not a monthly article file (YYYY-MM.parquet): {path}")
-        df = spark.read.parquet(path)
-        types = dict(df.dtypes)
-        columns = []
-        for field in ARTICLE.fields:
-            if field.name not in types:
-                columns.append(F.lit(None).cast(field.dataType).alias(field.name))
-            elif types[field.name] == field.dataType.simpleString():
-                columns.append(F.col(field.name))
-            else:
-                columns.append(F.col(field.name).cast(field.dataType).alias(field.name))
+    with ThreadPoolExecutor(8) as pool:
+        schemas = list(pool.map(lambda path: spark.read.parquet(path).schema, paths))
+    alike = defaultdict(list)
+    for path, schema in zip(paths, schemas):
+        alike[tuple(sorted((f.name, f.dataType.simpleString()) for f in schema))].append((path, schema))
+    frames = []
+    for files in alike.values():
+        schema = files[0][1]
+        stored = {f.name: f.dataType for f in schema}
+        name = F.col("_metadata.file_path")
         frames.append(
-            df.select(
-                *columns,
-                F.lit(int(found.group(1))).alias("year"),
-                F.lit(int(found.group(2))).alias("month"),
+            spark.read.schema(schema)
+            .parquet(*(path for path, _ in files))
+            .select(
+                *(_as_declared(stored, field) for field in ARTICLE.fields),
+                F.regexp_extract(name, _MONTH_FILE, 1).cast("int").alias("year"),
+                F.regexp_extract(name, _MONTH_FILE, 2).cast("int").alias("month"),
             )
         )
     if not frames:

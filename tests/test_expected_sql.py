@@ -53,6 +53,7 @@ CASES = [
     (ingest.late_deliveries, ingest.LATE_DELIVERIES_SQL),
     (ingest.ledger_reconciliation, ingest.LEDGER_RECONCILIATION_SQL),
     (conversion.redelivery_changes, conversion.REDELIVERY_CHANGES_SQL),
+    (conversion.article_history, conversion.ARTICLE_HISTORY_SQL),
     (subjects.related_tags, subjects.RELATED_TAGS_SQL),
     (subjects.rising_tags, subjects.RISING_TAGS_SQL),
     (subjects.author_output, subjects.AUTHOR_OUTPUT_SQL),

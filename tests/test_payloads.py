@@ -127,13 +127,13 @@ def test_payload_files_round_trip(spark, tmp_path):
     (month / "02.json").write_text("")
     (month / "03.json").write_text('{"response":{"docs":[{"_id":"z"},{"_id')
     (month / "04.json").write_text('{\n  "response": {"docs": [{"_id": "b"},\n {"_id": "c"}]}\n}\n')
-    files = read_payload_files(spark, f"{tmp_path}/*/*/*.json")
+    files = read_payload_files(spark, f"{tmp_path}")
     got = {(r["month"], r["status"], r["n_docs"]) for r in P.validate_payloads(files).collect()}
     assert got == {(1, "ok", 1), (2, "malformed", 0), (3, "malformed", 0), (4, "ok", 2)}
     assert {r["feed"] for r in files.collect()} == {"feedA"}
     flat = P.flatten_articles(files).collect()
     assert sorted(r["id"] for r in flat) == ["a", "b", "c"]
-    assert read_payload_files(spark, f"{tmp_path}/none/*/*.json").count() == 0
+    assert read_payload_files(spark, f"{tmp_path}/none").count() == 0
 
 
 def test_month_files_with_drifting_types(spark, tmp_path):
@@ -150,3 +150,29 @@ def test_month_files_with_drifting_types(spark, tmp_path):
     got = sorted((r["id"], r["word_count"], r["news_desk"], r["month"]) for r in rows.collect())
     assert got == [("a", 10, None, 1), ("b", None, None, 1), ("c", 7, "X", 2)]
     assert dict(rows.dtypes)["word_count"] == "bigint"
+
+
+def test_month_columns_without_a_usable_type(spark, tmp_path):
+    import pandas as pd
+    import pytest
+
+    from gazette.sources import month_files, read_month_files
+
+    # Tags stored as integers: harmless while all are NULL.
+    nothing = pd.array([None], dtype="Int32")
+    pd.DataFrame({"id": ["a"], "keywords_raw": nothing, "snippet": nothing}).to_parquet(tmp_path / "2021-01.parquet")
+    rows = read_month_files(spark, month_files(spark, str(tmp_path)))
+    assert rows.select("id", "keywords_raw", "snippet", "month").collect() == [("a", None, None, 1)]
+    pd.DataFrame({"id": ["b"], "keywords_raw": [5]}).to_parquet(tmp_path / "2021-02.parquet")
+    with pytest.raises(Exception, match="keywords_raw holds values"):
+        read_month_files(spark, month_files(spark, str(tmp_path))).collect()
+
+
+def test_folder_without_a_good_file_gives_an_empty_table(spark, tmp_path):
+    from gazette.plans.conversion import convert_raw_files
+
+    month = tmp_path / "feedA" / "2022"
+    month.mkdir(parents=True)
+    (month / "01.json").write_text("")
+    found = convert_raw_files(spark, str(tmp_path))
+    assert found.columns == ARTICLE_COLUMNS + ["year", "month"] and found.count() == 0
