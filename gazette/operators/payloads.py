@@ -168,7 +168,7 @@ def payload_documents(deliveries: DataFrame) -> DataFrame:
         "year",
         "month",
         F.col("position").cast("int").alias("position"),
-        _string_field(v, "_id").alias("doc_id"),
+        string_field(v, "_id").alias("doc_id"),
         "doc",
     )
 
@@ -177,7 +177,7 @@ def _kind(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
-def _string_field(v: Column, path: str) -> Column:
+def string_field(v: Column, path: str) -> Column:
     """A JSON string at ``path``; NULL when absent, null or of another type."""
     path = path if path.startswith("$") else f"$.{path}"
     return F.when(_kind(v, path) == "STRING", F.try_variant_get(v, path, "string"))
@@ -201,7 +201,7 @@ def _item_count(v: Column, path: str) -> Column:
 def _object_child(v: Column, parent: str, child: str) -> Column:
     """String child of an object field; NULL when the parent is not an object
     (a path step into a list, a string or null finds nothing)."""
-    return _string_field(v, f"$.{parent}.{child}")
+    return string_field(v, f"$.{parent}.{child}")
 
 
 def flatten_documents(docs: DataFrame, doc: str = "doc") -> DataFrame:
@@ -221,28 +221,28 @@ def flatten_documents(docs: DataFrame, doc: str = "doc") -> DataFrame:
     v = F.try_parse_json(F.col(doc))
     keywords_raw = F.try_variant_get(v, "$.keywords", KEYWORDS.simpleString())
     columns = {
-        "id": _string_field(v, "_id"),
-        "web_url": _string_field(v, "web_url"),
-        "source": _string_field(v, "source"),
-        "document_type": _string_field(v, "document_type"),
-        "type_of_material": _string_field(v, "type_of_material"),
-        "pub_date": _string_field(v, "pub_date"),
-        "news_desk": _string_field(v, "news_desk"),
-        "section_name": _string_field(v, "section_name"),
-        "subsection_name": _string_field(v, "subsection_name"),
+        "id": string_field(v, "_id"),
+        "web_url": string_field(v, "web_url"),
+        "source": string_field(v, "source"),
+        "document_type": string_field(v, "document_type"),
+        "type_of_material": string_field(v, "type_of_material"),
+        "pub_date": string_field(v, "pub_date"),
+        "news_desk": string_field(v, "news_desk"),
+        "section_name": string_field(v, "section_name"),
+        "subsection_name": string_field(v, "subsection_name"),
         "headline_main": _object_child(v, "headline", "main"),
         "headline_print": _object_child(v, "headline", "print_headline"),
         "headline_seo": _object_child(v, "headline", "seo"),
-        "snippet": _string_field(v, "snippet"),
-        "lead_paragraph": _string_field(v, "lead_paragraph"),
+        "snippet": string_field(v, "snippet"),
+        "lead_paragraph": string_field(v, "lead_paragraph"),
         "word_count": _integer_field(v, "word_count"),
         "byline_original": _object_child(v, "byline", "original"),
         "keywords_raw": keywords_raw,
         "keywords": F.coalesce(F.to_json(keywords_raw, {"ignoreNullFields": "false"}), F.lit("[]")),
-        "print_page": _string_field(v, "print_page"),
-        "print_section": _string_field(v, "print_section"),
+        "print_page": string_field(v, "print_page"),
+        "print_section": string_field(v, "print_section"),
         "multimedia_count": _item_count(v, "$.multimedia"),
-        "language": _string_field(v, "language"),
+        "language": string_field(v, "language"),
     }
     front = [c for c in docs.columns if c != doc]
     return docs.select(*front, *[columns[name].alias(name) for name in ARTICLE_COLUMNS])

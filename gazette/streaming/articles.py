@@ -18,12 +18,12 @@ from gazette.sources.tables import table_pattern
 from gazette.streaming.changes import latest_per_key, read_batches, run_available, write_batch
 
 
-def article_stream(spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int = 1) -> DataFrame:
+def article_stream(spark: SparkSession, folder: str, pattern: str = "*", batch_bytes: int = 1 << 30) -> DataFrame:
     """Article rows of the Parquet files in ``folder`` whose names match
-    ``pattern``, as a stream, one file per micro-batch in arrival order."""
+    ``pattern``, as a stream in arrival order, about ``batch_bytes`` at a time."""
     return (
         spark.readStream.schema(ARTICLE_PARTITIONED)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("pathGlobFilter", pattern)
         .parquet(folder)
     )
