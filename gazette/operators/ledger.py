@@ -7,9 +7,10 @@ the highest attempt (the last write wins). Logged copies of a row count once.
 
 from __future__ import annotations
 
+import calendar
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazette.functions.dates import wall_clock
@@ -60,6 +61,47 @@ def ledger_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
+def backlog_history(deliveries: DataFrame, ledger: DataFrame, start_year: int = 2022, end_year: int = 2024) -> DataFrame:
+    """Months of each feed by state at every past month end, as the ledger stood then.
+
+    A month counts from the day it ended. Its state at a date is that of its
+    highest attempt recorded by the end of that date; months without one are
+    missing. The dates run to the month of the last ledger row.
+
+    Every change of a month's state becomes one row with the difference it
+    makes, and the states at all dates are running sums of these.
+    """
+    feeds = deliveries.select("feed").union(ledger.select("feed")).distinct()
+    latest = ledger.agg(F.to_date(F.max("recorded_at"))).first()[0]
+    ends = [
+        datetime.date.fromisoformat(f"{key}-{calendar.monthrange(*map(int, key.split('-')))[1]}")
+        for key in calendar_months(latest, start_year, latest.year)
+    ] if latest else []
+    covered = F.explode(F.array(*map(F.lit, ends)).cast("array<date>")).alias("as_of")
+    month_end = F.last_day(F.to_date(F.concat("month_key", F.lit("-01"))))
+    keys = calendar_months(datetime.date(end_year, 12, 31), start_year, end_year)
+    known = (
+        ledger.where(F.col("month_key").isin(keys))
+        .groupBy("feed", "month_key", F.greatest(F.last_day("recorded_at"), month_end).alias("as_of"))
+        .agg(F.max(F.struct("attempt", "status")).alias("last"))
+    )
+    by_time = Window.partitionBy("feed", "month_key").orderBy("as_of")
+    states = known.withColumn("status", F.max("last").over(by_time)["status"]).withColumn("before", F.lag("status").over(by_time))
+
+    def change(status: str):
+        return ((F.col("status") == status).cast("int") - F.coalesce(F.col("before") == status, F.lit(False)).cast("int")).alias(status)
+
+    changes = states.select("feed", "as_of", change(SUCCESS), change(FAILED))
+    dates = feeds.select("feed", covered, F.lit(0).alias(SUCCESS), F.lit(0).alias(FAILED))
+    so_far = Window.partitionBy("feed").orderBy("as_of")
+    sums = changes.unionByName(dates).groupBy("feed", "as_of").agg(F.sum(SUCCESS).alias(SUCCESS), F.sum(FAILED).alias(FAILED))
+    sums = sums.select("feed", "as_of", *(F.sum(s).over(so_far).alias(f"n_{s}") for s in (SUCCESS, FAILED)))
+    n_months = F.least((F.year("as_of") - start_year) * 12 + F.month("as_of"), F.lit(len(keys)))
+    missing = (n_months - F.col(f"n_{SUCCESS}") - F.col(f"n_{FAILED}")).cast("bigint").alias("n_missing")
+    # Months recorded before they ended count from dates after the last one, which are left out.
+    return sums.where(F.col("as_of") <= F.lit(ends[-1] if ends else None)).select("*", missing)
+
+
 def end_of_day(as_of: datetime.date) -> datetime.datetime:
     """First instant after ``as_of``: deliveries before it count as received by then."""
     return datetime.datetime.combine(as_of + datetime.timedelta(days=1), datetime.time())

@@ -389,3 +389,25 @@ def _reconciliation_sql() -> str:
 
 
 LEDGER_RECONCILIATION_SQL = _reconciliation_sql()
+
+
+def backlog_history(spark: SparkSession, root: str) -> DataFrame:
+    """How complete each feed's archive was at every past month end, by the ledger of that day."""
+    return L.backlog_history(read_deliveries(spark, root), read_ledger(spark, root))
+
+
+BACKLOG_HISTORY_SQL = """
+WITH feeds AS (SELECT feed FROM deliveries UNION SELECT feed FROM ingest_ledger),
+months AS (SELECT unnest(generate_series(DATE '2022-01-01', DATE '2024-12-01', INTERVAL 1 MONTH))::DATE AS month),
+dates AS (SELECT last_day(unnest(generate_series(DATE '2022-01-01', (SELECT max(recorded_at) FROM ingest_ledger),
+                                                 INTERVAL 1 MONTH))::DATE) AS as_of),
+grid AS (SELECT feed, as_of, strftime(month, '%Y-%m') AS month_key
+         FROM feeds, dates, months WHERE last_day(month) <= as_of),
+states AS (SELECT g.feed, g.as_of, g.month_key, arg_max(l.status, l.attempt) AS status
+           FROM grid g LEFT JOIN ingest_ledger l ON l.feed = g.feed AND l.month_key = g.month_key
+                AND l.recorded_at < g.as_of + INTERVAL 1 DAY
+           GROUP BY ALL)
+SELECT feed, as_of, count(*) FILTER (status = 'success') AS n_success, count(*) FILTER (status = 'failed') AS n_failed,
+       count(*) FILTER (status IS NULL) AS n_missing
+FROM states GROUP BY ALL
+"""

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gazette.operators import search, watch
 from gazette.operators import text as T
 from gazette.operators import trends as A
-from gazette.plans.sql import PUB_MONTH, tokens_sql
+from gazette.plans.sql import PUB_MONTH, PUB_TS, tokens_sql
+from gazette.session import run_folder
 from gazette.sources import read_articles
 
 DEFAULT_SEED = 42
@@ -256,3 +258,58 @@ FROM c JOIN t USING (news_desk) WHERE c.n >= 0.01 * t.total
 def approx_top_terms_per_desk(spark: SparkSession, root: str) -> DataFrame:
     """Frequent headline words (at least 1% of the desk's words) per eligible desk."""
     return T.heavy_terms(read_articles(spark, root))
+
+
+def desk_volume_watch(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly output of each desk against its usual level, to find missing articles and news peaks."""
+    return watch.desk_volume_watch(read_articles(spark, root))
+
+
+DESK_VOLUME_WATCH_SQL = f"""
+WITH dated AS (SELECT lower(news_desk) AS news_desk, id, CAST({PUB_TS} AS DATE) AS day FROM archive_articles
+               WHERE news_desk IS NOT NULL AND id IS NOT NULL AND {PUB_TS} IS NOT NULL),
+counts AS (SELECT news_desk, date_trunc('week', day)::DATE AS week, count(DISTINCT id) AS n FROM dated GROUP BY ALL),
+weeks AS (SELECT news_desk, min(week) AS first, unnest(generate_series(min(week), (SELECT max(day) FROM dated), INTERVAL 7 DAY))::DATE AS week
+          FROM counts GROUP BY news_desk),
+filled AS (SELECT w.*, coalesce(n, 0) AS n FROM weeks w LEFT JOIN counts c ON c.news_desk = w.news_desk AND c.week = w.week),
+scored AS (SELECT *, avg(n) OVER (PARTITION BY news_desk ORDER BY week ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS expected FROM filled)
+SELECT news_desk, week, n::BIGINT AS n_articles, expected, (n - expected) / sqrt(expected + 1) AS score,
+       CASE WHEN (n - expected) / sqrt(expected + 1) >= 4 THEN 'spike'
+            WHEN (n - expected) / sqrt(expected + 1) <= -3 THEN 'gap' END AS finding
+FROM scored WHERE week >= first + INTERVAL 56 DAY AND week + INTERVAL 6 DAY <= (SELECT max(day) FROM dated)
+"""
+
+
+def desk_year_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct articles and typical length of each desk over the twelve months up to every month."""
+    folder = f"{run_folder(spark, 'desk-months')}/summaries"
+    watch.month_summaries(read_articles(spark, root)).write.parquet(folder)
+    return watch.span_summaries(spark.read.parquet(folder), months=12)
+
+
+# Searches that show the index at work: several words, filler words, an accent, none at all.
+EXAMPLE_SEARCHES = ["senate budget vote", "Wildfire and drought", "Well-Known Café Chef", "hospital", "who was that"]
+
+
+def search_articles(spark: SparkSession, root: str, searches: list[str] = EXAMPLE_SEARCHES) -> DataFrame:
+    """Index headlines and leads, and return the ten best matching articles of each search."""
+    folder = run_folder(spark, "search")
+    search.build_index(read_articles(spark, root), folder)
+    return search.search(spark, folder, searches)
+
+
+_SEARCHES = ", ".join(f"('{s}')" for s in EXAMPLE_SEARCHES)
+
+SEARCH_ARTICLES_SQL = f"""
+WITH texts AS (SELECT row_number() OVER () AS t, * FROM (SELECT DISTINCT id, headline_main, lead_paragraph FROM archive_articles WHERE id IS NOT NULL)),
+words AS (SELECT t, id, list_concat(coalesce({tokens_sql('headline_main')}, []), coalesce({tokens_sql('lead_paragraph')}, [])) AS w FROM texts),
+size AS (SELECT count(*) AS texts, avg(len(w)) AS mean FROM words),
+postings AS (SELECT t, id, word, length, count(*) AS f FROM (SELECT t, id, len(w) AS length, unnest(w) AS word FROM words) GROUP BY ALL),
+held AS (SELECT word, count(*) AS n FROM postings GROUP BY word),
+asked AS (SELECT DISTINCT search, unnest({tokens_sql('search')}) AS word FROM (VALUES {_SEARCHES}) AS s(search)),
+scores AS (SELECT search, id, t, sum(ln(1 + (texts - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * length / mean)) AS score
+           FROM asked JOIN postings USING (word) JOIN held USING (word), size GROUP BY ALL),
+best AS (SELECT search, id, round(max(score), 6) AS score FROM scores GROUP BY ALL)
+SELECT search, row_number() OVER (PARTITION BY search ORDER BY score DESC, id)::INTEGER AS rank, id, score FROM best
+QUALIFY rank <= 10
+"""

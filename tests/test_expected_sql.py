@@ -45,6 +45,9 @@ CASES = [
     (article_streams.stream_desk_term_counts, reports.DESK_TERM_COUNTS_SQL),
     (delivery_streams.stream_convert_deliveries, conversion.FLATTEN_ARTICLES_SQL),
     (delivery_streams.stream_redelivered_desk_counts, delivery_streams.REDELIVERED_DESK_COUNTS_SQL),
+    (reports.desk_volume_watch, reports.DESK_VOLUME_WATCH_SQL),
+    (reports.search_articles, reports.SEARCH_ARTICLES_SQL),
+    (ingest.backlog_history, ingest.BACKLOG_HISTORY_SQL),
     (reports.sample_desks, reports.SAMPLE_DESKS_SQL),
     (reports.word_cloud_terms, reports.WORD_CLOUD_TERMS_SQL),
     (conversion.incremental_reconvert, conversion.INCREMENTAL_RECONVERT_SQL),
