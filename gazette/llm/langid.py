@@ -92,7 +92,7 @@ class LanguageModel:
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """Best language and by what share it beats the second one."""
-        if not text or not self.langs or not normalize(text):
+        if not text or not self.langs or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         ranked = sorted(zip(self.sizes(text), self.langs))
         if len(ranked) == 1:

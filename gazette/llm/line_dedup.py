@@ -250,10 +250,13 @@ def remove_shared_blocks(
     removed = aligned.select(*key, F.explode("removed").alias("line")).groupBy(*key).agg(
         F.sort_array(F.collect_set("line")).alias("_removed")
     )
-    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "removed_lines"]
-    # Whole texts meet their deletions by a sorted join at every size.
-    joined = docs.select(*kept).join(
-        removed.hint("merge"), (F.col(f"`{id_column}`") == F.col("doc")) & (F.xxhash64(text) == F.col("print")), "left"
+    # Whole texts meet their deletions by a sorted join at every size. Numbered
+    # names keep the columns of ``docs`` apart from those of the join.
+    names = {f"c{i}": c for i, c in enumerate(docs.columns)}
+    numbers = {c: i for i, c in names.items()}
+    text = F.col(numbers[text_column])
+    joined = docs.toDF(*names).join(
+        removed.hint("merge"), (F.col(numbers[id_column]) == F.col("doc")) & (F.xxhash64(text) == F.col("print")), "left"
     )
 
     @F.pandas_udf("text binary, lines array<int>")
@@ -267,9 +270,9 @@ def remove_shared_blocks(
 
     # Only texts that lose something go through Python, and once.
     changed = F.when(F.col("_removed").isNotNull(), text.cast("binary"))
-    names = [c for c in docs.columns if c.lower() != "removed_lines"]
-    found = joined.select(*kept, "_removed", shorten.asNondeterministic()(changed, F.col("_removed")).alias("_found"))
-    shortened = F.when(F.col("_removed").isNull(), text).otherwise(F.col("_found.text").cast("string")).alias(text_column)
+    found = joined.select(*names, "_removed", shorten.asNondeterministic()(changed, F.col("_removed")).alias("_found"))
+    shortened = F.when(F.col("_removed").isNull(), text).otherwise(F.col("_found.text").cast("string"))
     return found.select(
-        *(shortened if c == text_column else F.col(f"`{c}`") for c in names), F.col("_found.lines").alias("removed_lines")
+        *((shortened if c == text_column else F.col(i)).alias(c) for i, c in names.items() if c.lower() != "removed_lines"),
+        F.col("_found.lines").alias("removed_lines"),
     )

@@ -33,7 +33,7 @@ from gazette.llm.tokens import load_tokenizer_json, text_slices, utf8_texts
 
 CHUNK_BYTES = 8 << 20  # text in a chunk; one longer text is a chunk of its own
 
-KEPT_LINKS = 2_000_000  # links of windows kept by a Python worker between chunks; no result depends on them
+KEPT_LINKS = 1_200_000  # links of windows kept by a Python worker between chunks; no result depends on them
 
 
 def load_piece_model(path: str | None = None) -> bytes:

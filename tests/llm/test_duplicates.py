@@ -156,3 +156,13 @@ def test_runs_cover_every_line_of_a_long_enough_block():
         assert bool(len(runs)) == (words.sum() >= 10)
         inside = np.concatenate([[5, 6], lines, [7]]), np.concatenate([[3, 0], words, [2]])
         assert np.isin(runs, line_dedup.run_hashes(*inside, 10)).all()
+
+
+def test_columns_of_any_name_stay_with_their_rows(spark):
+    names = ["doc", "print", "a.b", "line", "_removed", "removed_lines"]
+    table = documents(spark).select("doc_id", "text", *(F.concat(F.lit(f"{c}-"), "doc_id").alias(c) for c in names))
+    found = line_dedup.remove_shared_blocks(table)
+    assert found.columns == ["doc_id", "text", *names]
+    rows = found.collect()
+    assert len(rows) == table.count() and any(r["removed_lines"] for r in rows)
+    assert all(list(r)[2:-1] == [f"{c}-{r['doc_id']}" for c in names[:-1]] for r in rows)

@@ -184,3 +184,20 @@ def test_pipeline_stages(spark):
         for _, stage in corpus_pipeline.STAGES:
             table = corpus_pipeline.store(stage(spark, table.select(*columns), ""), "test")
     assert table.count() == 0
+
+
+def test_pipeline_keeps_columns_of_any_name(spark):
+    odd = ["doc", "print", "score", "position", "a.b", "run", "further_6", "component_id"]
+    table = documents(spark).select("doc_id", "text", "lang", "source", *(F.concat(F.lit(f"{c}-"), "doc_id").alias(c) for c in odd))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        table = corpus_pipeline.store(stage(spark, table, ""), "test")
+        rows = table.collect()
+        assert table.columns == ["doc_id", "text", "lang", "source", *odd] and rows, name
+        assert all(list(r)[4:] == [f"{c}-{r['doc_id']}" for c in odd] for r in rows), name
+    assert corpus_pipeline.STAGES[-1][1](spark, table, "").count() > 0
+
+
+def test_texts_without_letters_have_no_language():
+    model = langid.LanguageModel({"en": b"the river and the stone", "fr": b"la pierre et le fleuve"})
+    assert [model.identify(t)[0] for t in ("\u00bd \u00b2 \u2460", "12 _ !", "\u0301", "x\u00bd")][:3] == ["und"] * 3
+    assert model.identify("the stone")[0] == "en"
