@@ -39,12 +39,9 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def token_file_digest(spark: SparkSession, root: str) -> DataFrame:
     """Write every document's token ids to files, read them back and return each document's CRC-32."""
     folder = run_folder(spark, "token-files")
-    index = token_files.write_token_files(read_table(spark, root, "documents"), folder, load_tokenizer_json())
-    ids = token_files.read_token_files(spark, folder).select(
-        "file", "number", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
-    )
-    return index.select("doc_id", "file", "number", "start").join(ids, ["file", "number"]).select(
-        "doc_id", "start", "n_tokens", "ids_crc32"
+    token_files.write_token_files(read_table(spark, root, "documents"), folder, load_tokenizer_json())
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 
 

@@ -9,7 +9,8 @@ A file holds a run of whole documents in id order. Layout, little-endian: the
 magic bytes, the number of documents and of levels (2 x u64), the documents'
 first positions (u64 each, one more for the end), then per level the number of
 ids (u64), the chunks (u8 each), the bitmap (padded to 64 bytes) and, for each
-512 bits, the marks before them (u64).
+512 bits, the marks before them (u64). An Arrow stream with the documents' own
+ids ends the file.
 """
 
 from __future__ import annotations
@@ -33,8 +34,11 @@ MAGIC = b"GZTOKEN1"
 WORD_BITS = 512  # bits between two entries of the rank directory
 
 
-def encode_file(ids: np.ndarray, starts: np.ndarray) -> bytes:
-    """File bytes for documents whose ids follow each other; ``starts`` has their first positions."""
+def encode_file(ids: np.ndarray, starts: np.ndarray, names: pa.Array | None = None) -> bytes:
+    """File bytes for documents whose ids follow each other.
+
+    ``starts`` has their first positions and ``names`` their own ids, which end the file as an Arrow stream.
+    """
     levels = []
     rest = ids.astype(np.uint32)
     while True:
@@ -49,7 +53,11 @@ def encode_file(ids: np.ndarray, starts: np.ndarray) -> bytes:
             break
     head = np.array([len(starts), len(levels) // 4], dtype="<u8")
     bounds = np.append(starts, len(ids)).astype("<u8")
-    return b"".join([MAGIC, head.tobytes(), bounds.tobytes(), *(x.tobytes() for x in levels)])
+    end = pa.BufferOutputStream()
+    named = pa.record_batch({"doc_id": pa.nulls(len(starts)) if names is None else names})
+    with pa.ipc.new_stream(end, named.schema) as stream:
+        stream.write_batch(named)
+    return b"".join([MAGIC, head.tobytes(), bounds.tobytes(), *(x.tobytes() for x in levels), end.getvalue()])
 
 
 class TokenFile:
@@ -70,6 +78,7 @@ class TokenFile:
             directory = np.frombuffer(data, "<u8", words + 1, at + 8 + n + len(bits))
             self.levels.append((chunks, bits, directory))
             at += 8 + n + len(bits) + 8 * len(directory)
+        self.names = pa.ipc.open_stream(pa.py_buffer(data)[at:]).read_next_batch().column("doc_id")
 
     def _rank(self, level: int, at: int) -> int:
         """Marks before position ``at`` of a level."""
@@ -159,7 +168,7 @@ def write_token_files(
             name = f"tokens-{task:06d}-{files:06d}.bin"
             part = f"{base}/_{name}.{uuid.uuid4().hex}"
             with store_.open_output_stream(part) as out:
-                out.write(encode_file(np.frombuffer(b"".join(held), dtype="<u4"), starts))
+                out.write(encode_file(np.frombuffer(b"".join(held), dtype="<u4"), starts, pa.concat_arrays(owners)))
             store_.move(part, f"{base}/{name}")
             n = len(held)
             rows = pa.RecordBatch.from_arrays(
@@ -200,8 +209,12 @@ def write_token_files(
     )
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read token files back: ``file``, ``number`` and packed ``ids`` of every document."""
+def read_token_files(spark: SparkSession, folder: str, id_type: str = "long") -> DataFrame:
+    """Read token files back: ``doc_id``, ``start`` and packed ``ids`` of every document.
+
+    ``start`` is the number of ids before the document in all files, whose names
+    follow the order of the documents. ``id_type`` is the type of ``doc_id``.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,12 +224,23 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     numbers = range(first, min(first + 1000, len(tokens.starts) - 1))
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array([path.rsplit("/", 1)[1]] * len(numbers)),
-                            pa.array(numbers, pa.int64()),
+                            pa.array([path] * len(numbers)),
+                            tokens.names.slice(first, len(numbers)),
+                            pa.array(tokens.starts[first : first + len(numbers)]),
                             pa.array([tokens.document(i).astype("<u4").tobytes() for i in numbers], pa.binary()),
                         ],
-                        names=["file", "number", "ids"],
+                        names=["path", "doc_id", "at", "ids"],
                     )
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "tokens-*.bin").load(folder)
-    return files.select("path", "content").mapInArrow(read, "file string, number long, ids binary")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [int(TokenFile(memoryview(c.as_buffer())).starts[-1]) for c in batch.column("content")]
+            yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(sizes, pa.int64())], names=["path", "n"])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "tokens-*.bin").load(folder).select("path", "content")
+    # One row per file meets in the window, however many documents there are.
+    earlier = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = files.mapInArrow(count, "path string, n long")
+    before = store(sizes.select("path", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), "token-files")
+    rows = files.mapInArrow(read, f"path string, doc_id {id_type}, at long, ids binary")
+    return rows.join(F.broadcast(before), "path").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "ids")

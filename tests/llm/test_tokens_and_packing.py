@@ -71,7 +71,8 @@ def test_token_file_round_trip_and_random_access():
 def test_token_files_follow_id_order(spark, expected):
     folder = run_folder(spark, "test")
     index = token_files.write_token_files(documents(spark), folder, JSON, file_tokens=500)
-    rows = index.join(token_files.read_token_files(spark, folder), ["file", "number"]).orderBy("start").collect()
+    rows = token_files.read_token_files(spark, folder).orderBy("start").collect()
+    assert [(r["doc_id"], r["start"]) for r in index.orderBy("start").collect()] == [(r["doc_id"], r["start"]) for r in rows]
     assert [(r["doc_id"], np.frombuffer(r["ids"], "<u4").tolist()) for r in rows] == expected
     assert [r["start"] for r in rows] == np.cumsum([0, *(len(ids) for _, ids in expected)])[:-1].tolist()
     assert token_files.write_token_files(no_documents(spark), run_folder(spark, "test"), JSON).count() == 0
