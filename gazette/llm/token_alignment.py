@@ -14,8 +14,8 @@ from __future__ import annotations
 import hashlib
 import os
 from array import array
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +33,7 @@ from gazette.llm.tokens import load_tokenizer_json, text_slices, utf8_texts
 
 CHUNK_BYTES = 8 << 20  # text in a chunk; one longer text is a chunk of its own
 
+NEW_WORDS = 5_000  # words encoded at once; both tokenizers take up to a hundred times the size of a text
 KEPT_LINKS = 1_200_000  # links of windows kept by a Python worker between chunks; no result depends on them
 
 
@@ -105,7 +106,7 @@ class TokenPairs:
         i, k = ((4 * np.append(x, len(y))).tolist() for x, y in zip((first, second), ids))
         return self.windows.numbers([(a[p:q], b[r:s]) for p, q, r, s in zip(i, i[1:], k, k[1:])])
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: Iterable[str]) -> None:
         """Find the window of each word; all are encoded as one text, or one by one if that loses bytes."""
         # White space before a word can be one token with white space that ends the word before.
         self.unsure.update(w for w in words if w[:1].isspace())
@@ -119,8 +120,8 @@ class TokenPairs:
         """Windows of each text; none for empty texts and those that a tokenizer cannot give back."""
         split = [t.split(" ") if self.by_word else [""] for t in texts]
         new = set().union(*(s for s in split if "" not in s)).difference(self.words, self.unsure)
-        if new:
-            self._learn(list(new))
+        for words in batched(new, NEW_WORDS):
+            self._learn(words)
         found = []
         for text, words in zip(texts, split):
             if "" not in words and self.unsure.isdisjoint(words):
@@ -188,6 +189,9 @@ def _part(pairs: TokenPairs, batch: pa.RecordBatch) -> Part:
     return Part(batch.column("doc_id"), [len(f) for f in found], windows)
 
 
+_KNOWN: dict[bytes, TokenPairs] = {}
+
+
 def _packed(values: np.ndarray | bytes) -> bytes:
     return zstandard.compress(values if isinstance(values, bytes) else values.astype(np.uint32).tobytes(), 1)
 
@@ -223,6 +227,7 @@ def _chunk(number: int, parts: list[Part], known: Windows) -> pa.RecordBatch:
 
 def _document_rows(chunk: pa.Table, found: pa.Table) -> pa.Table:
     """The documents of a chunk with sums over their links, given the corpus-wide count of each linked pair."""
+    _KNOWN.clear()  # all texts are encoded by now, so this makes room
     row = {name: chunk.column(name)[0] for name in chunk.column_names}
     windows, tokens, sizes, places = (_numbers(row[k].as_py()) for k in ("windows", "tokens", "sizes", "places"))
     texts = zstandard.decompress(row["texts"].as_py()).split(b"\n")
@@ -241,7 +246,10 @@ def _document_rows(chunk: pa.Table, found: pa.Table) -> pa.Table:
         total = np.append(0, np.cumsum(values[places], dtype=np.int64))
         return np.diff(total[link_ends], prepend=0)
 
-    joined = [b";".join([texts[w] for w in windows[i:j].tolist()]) for i, j in zip(np.append(0, ends), ends)]
+    def groups(first: int) -> pa.Array:
+        bounds = zip(np.append(0, ends)[first : first + 500], ends[first : first + 500])
+        return pa.array([b";".join([texts[w] for w in windows[i:j].tolist()]) for i, j in bounds], pa.binary()).cast(pa.string())
+
     return pa.table(
         {
             "doc_id": row["ids"].values,
@@ -251,14 +259,11 @@ def _document_rows(chunk: pa.Table, found: pa.Table) -> pa.Table:
             "n_links": sums(sizes),
             "n_best": sums(of_links("best")),
             "count_sum": sums(of_links("total")),
-            "groups": pa.array(joined, pa.binary()).cast(pa.string()),
+            "groups": pa.chunked_array([groups(i) for i in range(0, len(ends), 500)], pa.string()),
         }
     )
 
 
-_KNOWN: dict[bytes, TokenPairs] = {}
-
-
 def _token_pairs(tokenizer_json: str, piece_model: bytes) -> TokenPairs:
     """The encoders of this Python worker, kept from task to task."""
     key = hashlib.sha256(tokenizer_json.encode() + piece_model).digest()
@@ -303,6 +308,7 @@ def align_tokens(
                 size = part.column("text").nbytes
                 if parts and held + size > CHUNK_BYTES:
                     yield _chunk(number, parts, pairs.windows)
+                    pa.default_memory_pool().release_unused()
                     if len(pairs.windows.links) > KEPT_LINKS:
                         pairs.forget()
                     number, parts, held = number + 1, [], 0
