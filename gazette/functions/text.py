@@ -72,3 +72,8 @@ def headline_words(df: DataFrame, text: str = "headline_main", word: str = "word
     """
     exploded = df.select(*[c for c in df.columns if c != text], F.explode(raw_words(text)).alias(word))
     return exploded.filter(keep_word(F.col(word)))
+
+
+def plain_words(text: Column | str) -> Column:
+    """A text's runs of letters, marks and digits, lower-cased and joined by single spaces."""
+    return F.trim(F.lower(F.regexp_replace(_col(text), r"[^\p{L}\p{M}\p{Nd}]+", " ")))

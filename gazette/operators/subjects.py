@@ -11,13 +11,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazette.functions.dates import parse_pub_date
-from gazette.functions.text import WHITESPACE
+from gazette.functions.text import WHITESPACE, plain_words
 from gazette.operators.common import broadcast_if_small
+from gazette.operators.sinks import store
 from gazette.operators.trends import with_pub_month
 
 TOP_TAGS = 10
 MONTHS_BEFORE = 12
 
+# Kinds of tags that an article's text can name.
+NAMED_KINDS = ["person", "place", "organization"]
+
 
 def row_tags(keywords: str = "keywords_raw") -> Column:
     """The distinct tags of a row, in order; empty without keywords."""
@@ -126,3 +130,39 @@ def author_output(df: DataFrame) -> DataFrame:
         F.min("first").alias("first_published"),
         F.max("last").alias("last_published"),
     )
+
+
+def suggest_tags(df: DataFrame, kinds: list[str] = NAMED_KINDS) -> DataFrame:
+    """Tags of the archive that an article's headline or lead names, but its keywords lack.
+
+    An article is all rows of an id. Tags and texts are compared word by word,
+    without case and punctuation. A phrase is looked up by its first words, as
+    many as the largest power of two that it has, so a text of n words asks for
+    about n log n starts and a frequent first word brings few false candidates.
+    """
+    rows = df.where("id is not null")
+    tags = rows.select("id", F.explode("keywords_raw").alias("k")).where(F.col("k.name").isin(kinds))
+    tags = tags.select("id", "k.name", plain_words("k.value").alias("phrase")).where("phrase <> ''")
+    carried = store(tags.distinct(), "suggest-tags")
+
+    words = F.split("phrase", " ")
+    n_start = F.pow(F.lit(2), F.length(F.bin(F.size(words))) - 1).cast("int")
+    start = lambda words, at: F.array_join(F.slice(words, at, F.col("n_start")), " ")
+    phrases = carried.groupBy("name", "phrase").agg(F.count("*").alias("n_articles"))
+    phrases = store(phrases.withColumn("n_start", n_start).withColumn("start", start(words, 1)), "suggest-tags")
+    lengths = [r["n_start"] for r in phrases.select("n_start").distinct().collect()]  # at most 31 powers of two
+
+    texts = rows.select("id", F.explode(F.array("headline_main", "lead_paragraph")).alias("text"))
+    texts = texts.select("id", F.split(plain_words("text"), " ").alias("words")).distinct()
+    starts = texts.select("id", "words", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("n_start"))
+    starts = starts.withColumn("last", F.size("words") - F.col("n_start") + 1).where("last > 0")
+    starts = starts.select("id", "words", "n_start", F.explode(F.sequence(F.lit(1), "last")).alias("at"))
+    starts = starts.withColumn("start", start("words", F.col("at")))
+    # Only hashes are sent to all executors: eight bytes a phrase, however long it is.
+    known = phrases.select(F.xxhash64("start").alias("hash")).distinct()
+    starts = starts.join(broadcast_if_small(known), F.xxhash64("start") == F.col("hash"), "left_semi")
+    ahead = F.slice("words", F.col("at"), 2 * F.col("n_start") - 1)
+    starts = starts.select("id", "n_start", "start", F.concat(F.array_join(ahead, " "), F.lit(" ")).alias("ahead")).distinct()
+    named = starts.join(phrases, ["n_start", "start"]).where(F.startswith("ahead", F.concat("phrase", F.lit(" "))))
+    named = named.select("id", "name", "phrase", "n_articles").distinct()
+    return named.join(carried, ["id", "name", "phrase"], "left_anti")

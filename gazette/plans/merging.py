@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette.operators import quality as Q
+from gazette.operators.identity import unify_ids
 from gazette.operators.payloads import flatten_articles
 from gazette.plans.conversion import FLATTEN_ARTICLES_SQL
-from gazette.plans.sql import PUB_TS
+from gazette.plans.sql import PUB_TS, WHITE_SPACE
 from gazette.schemas import ARTICLE_COLUMNS
 from gazette.session import run_folder
 from gazette.sources import read_articles, read_deliveries
@@ -42,6 +43,21 @@ def merge_archives(spark: SparkSession, root: str) -> DataFrame:
     return merge(read_articles(spark, root), flatten_articles(read_deliveries(spark, root)), run_folder(spark, "merge"))
 
 
+def unify_article_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The ids of both archives with the one id that stands for each article, so that it counts once."""
+    columns = ["id", "web_url"]
+    return unify_ids(read_articles(spark, root).select(*columns).union(flatten_articles(read_deliveries(spark, root)).select(*columns)))
+
+
+UNIFY_ARTICLE_IDS_SQL = f"""
+WITH RECURSIVE both_ AS (SELECT id, web_url FROM archive_articles WHERE id IS NOT NULL
+                         UNION SELECT id, web_url FROM ({FLATTEN_ARTICLES_SQL}) WHERE id IS NOT NULL),
+links AS (SELECT a.id AS a, b.id AS b FROM both_ a JOIN both_ b USING (web_url)
+          WHERE a.id <> b.id AND regexp_matches(web_url, '[^{WHITE_SPACE}]')),
+reached AS (SELECT id AS a, id AS b FROM both_ UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a)
+SELECT a AS id, min(b) AS article_id, count(*) AS n_ids FROM reached GROUP BY a
+"""
+
 # Rows that agree on these columns are tied, so the SQL states no others.
 MERGED_KEYS = ["id", "pub_date", "web_url", "year", "month", "word_count"]
 MERGED_KEYS_SQL = f"""

@@ -24,6 +24,11 @@ def author_output(spark: SparkSession, root: str) -> DataFrame:
     return subjects.author_output(read_articles(spark, root))
 
 
+def suggest_tags(spark: SparkSession, root: str) -> DataFrame:
+    """People, places and organizations that an article's text names and its keywords lack, to complete them."""
+    return subjects.suggest_tags(read_articles(spark, root))
+
+
 _TAGGED = f"""
 numbered AS (SELECT row_number() OVER () AS r, {PUB_MONTH} AS month, keywords_raw FROM archive_articles),
 tagged AS (SELECT DISTINCT r, month, k.name AS name, k.value AS value
@@ -79,3 +84,19 @@ SELECT author, count(*) AS n_articles, sum(word_count)::BIGINT AS total_words, a
        min(published) AS first_published, max(published) AS last_published
 FROM named LEFT JOIN desks d USING (author) GROUP BY author
 """
+
+
+def _plain_words(text: str) -> str:
+    return rf"trim(lower(regexp_replace({text}, '[^\p{{L}}\p{{M}}\p{{Nd}}]+', ' ', 'g')))"
+
+
+SUGGEST_TAGS_SQL = f"""
+WITH carried AS (SELECT DISTINCT id, k.name AS name, {_plain_words("k.value")} AS phrase
+                 FROM (SELECT id, unnest(keywords_raw) AS k FROM archive_articles WHERE id IS NOT NULL)
+                 WHERE k.name IN ('person', 'place', 'organization')),
+tags AS (SELECT name, phrase, count(*) AS n_articles FROM carried WHERE phrase <> '' GROUP BY ALL),
+texts AS (SELECT DISTINCT id, ' ' || {_plain_words("unnest([headline_main, lead_paragraph])")} || ' ' AS words
+          FROM archive_articles WHERE id IS NOT NULL)
+SELECT DISTINCT id, name, phrase, n_articles FROM texts JOIN tags ON contains(words, ' ' || phrase || ' ')
+WHERE (id, name, phrase) NOT IN (SELECT (id, name, phrase) FROM carried WHERE phrase IS NOT NULL)
+"""

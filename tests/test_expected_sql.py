@@ -61,6 +61,8 @@ CASES = [
     (subjects.related_tags, subjects.RELATED_TAGS_SQL),
     (subjects.rising_tags, subjects.RISING_TAGS_SQL),
     (subjects.author_output, subjects.AUTHOR_OUTPUT_SQL),
+    (subjects.suggest_tags, subjects.SUGGEST_TAGS_SQL),
+    (merging.unify_article_ids, merging.UNIFY_ARTICLE_IDS_SQL),
 ]
 
 
