@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gazette.llm.components import UnionFind, connected_components
 from gazette.llm.shingles import band_keys, mix, shingle_set, super_minhash
-from gazette.llm.storage import bound_batches, store
+from gazette.llm.storage import bound_batches
 from gazette.llm.tokens import text_slices, utf8_texts
 from gazette.operators.common import broadcast_if_small
+from gazette.operators.components import UnionFind, connected_components
+from gazette.operators.sinks import store
 
 SLOTS = 256
 BAND_ROWS = 8  # 32 bands: a pair of similarity 0.85 is missed once in 25,000, one of 0.8 once in 360

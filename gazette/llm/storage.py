@@ -1,23 +1,9 @@
-"""Intermediate tables in the folder that driver and executors share."""
+"""Bounds on what a Python task holds at a time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gazette.session import run_folder
-
-
-def store(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` as Parquet in a fresh shared folder and read it back.
-
-    Later steps then start from files, so a lost executor costs no more than
-    its running tasks, and values that depend on how tasks were laid out (task
-    numbers, row numbers) are fixed once.
-    """
-    path = run_folder(df.sparkSession, job)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def bound_batches(df: DataFrame, rows: int = 1000) -> DataFrame:
     """Let Python tasks of this session take at most ``rows`` rows at a time.

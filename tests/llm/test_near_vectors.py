@@ -3,7 +3,7 @@
 import numpy as np
 
 from gazette.llm import near_vectors
-from gazette.llm.components import UnionFind
+from gazette.operators.components import UnionFind
 
 SCHEMA = "vec_id long, embedding array<float>, label int, pivot int, unit string, n long"
 
