@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+import ipaddress
 import re
 from collections.abc import Callable
 
@@ -86,11 +87,21 @@ def _card(value: str, net: Feistel) -> str | None:
     return re.sub(r"\d", lambda _: next(new), value)
 
 
-def _card_ends(value: str) -> list[int]:
-    """Where a card number can end, longest first: other digits can follow it after a space or hyphen."""
+def _ends(value: str) -> list[int]:
+    """Where a card or account number can end, longest first: others can follow it after a space or hyphen."""
     return [len(value), *(m.start() for m in reversed([*re.finditer("[ -]", value)]) if m.start() >= 13)]
 
 
+def _account(value: str, net: Feistel) -> str | None:
+    """An international bank account number of the same country, with the check digits that belong to it."""
+    country, check, rest = value[:2], value[2:4], value[4:]
+    remainder = lambda rest, check: int("".join(str(int(c, 36)) for c in rest.replace(" ", "") + country + check)) % 97
+    if not 15 <= len(value.replace(" ", "")) <= 34 or remainder(rest, check) != 1:
+        return None
+    rest = net.letters(rest, "account|" + country)
+    return f"{country}{98 - remainder(rest, '00'):02}{rest}"
+
+
 def _address(value: str, net: Feistel) -> str | None:
     parts = value.split(".")
     if any(int(p) > 255 or str(int(p)) != p for p in parts):
@@ -99,6 +110,16 @@ def _address(value: str, net: Feistel) -> str | None:
     return ".".join(map(str, net.permute(number, 1 << 32, "address").to_bytes(4, "big")))
 
 
+def _long_address(value: str, net: Feistel) -> str | None:
+    try:
+        number = int(ipaddress.IPv6Address(value))
+    except ValueError:
+        return None
+    if len(re.findall("[^:]+", value)) < 3:  # also a way to write names in program code
+        return None
+    return str(ipaddress.IPv6Address(net.permute(number, 1 << 128, "address")))
+
+
 def _phone(value: str, net: Feistel) -> str | None:
     if not 10 <= len(re.sub(r"\D", "", value)) <= 15:
         return None
@@ -106,6 +127,11 @@ def _phone(value: str, net: Feistel) -> str | None:
     return net.letters(value, "phone", fixed=country)
 
 
+def _national_phone(value: str, net: Feistel) -> str:
+    """The first digits tell that it is a number of its country, so they stay."""
+    return net.letters(value, "phone", fixed=2)
+
+
 def _social(value: str, net: Feistel) -> str | None:
     area, group, serial = value.split("-")
     if area in ("000", "666") or area[0] == "9" or group == "00" or serial == "0000":
@@ -133,7 +159,8 @@ def _date(order: str) -> Callable[[str, Feistel], str | None]:
             return None
         number = net.permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date")
         day = FIRST_DAY + datetime.timedelta(number)
-        new = iter(f"{day.year:04}" if p == "y" else f"{day.month if p == 'm' else day.day:02}" for p in order)
+        width = min(len(parts["m"]), len(parts["d"]))  # 5/3/1999 has no leading zeros
+        new = iter(f"{day.year:04}" if p == "y" else f"{day.month if p == 'm' else day.day:0{width}}" for p in order)
         return re.sub(r"\d+", lambda _: next(new), value)
 
     return date
@@ -147,7 +174,7 @@ def _slashed_date(value: str, net: Feistel) -> str | None:
     new = _date("mdy")(value, net)
     if new is None:
         new = _date("dmy")(value, net)
-        while new is not None and int(new[:2]) <= 12:
+        while new is not None and int(new.split("/")[0]) <= 12:
             new = _date("dmy")(new, net)
     return new
 
@@ -158,23 +185,35 @@ def _email(value: str, net: Feistel) -> str | None:
 
 
 def _secret(value: str, net: Feistel) -> str | None:
+    """Words of a sentence after a colon are no secret; one has a digit or a symbol between its letters."""
     name, secret = re.fullmatch(r"(AKIA|.*?[=:]\s*[\"']?)(.*)", value).groups()
+    if ":" in name and not re.search(r"\d|\w[@#$%^&*!+=_]+\w", secret):
+        return None
     return name + net.letters(secret, "secret")
 
 
 # Kinds of personal data in order of precedence: name, pattern, and the function that checks and replaces a match.
 KINDS: list[tuple[str, str, Callable[[str, Feistel], str | None]]] = [
-    ("email", r"(?<![\w.+-])[\w.+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b", _email),
     ("secret", r"\bAKIA[0-9A-Z]{16}\b", _secret),
-    ("secret", r"(?i:password|passwd|secret|api_key|token) {0,2}[=:] {0,2}[\"']?[\w+/.-]{6,}", _secret),
+    ("secret", r"(?i:password|passwd|passwort|secret|api_key|token) {0,2}[=:] {0,2}[\"']?[^\s\"'<>]{6,}", _secret),
+    ("email", r"(?<![\w.+-])[\w.+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b", _email),
+    ("account", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _account),
     ("date", r"(?<![\d.-])\d{4}-\d{2}-\d{2}(?![\d-])", _date("ymd")),
-    ("date", r"(?<![\d.])\d{2}\.\d{2}\.\d{4}(?![\d])", _date("dmy")),
-    ("date", r"(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])", _slashed_date),
+    ("date", r"(?<![\d.])\d{1,2}\.\d{1,2}\.\d{4}(?![\d])", _date("dmy")),
+    ("date", r"(?<![\d/])\d{1,2}/\d{1,2}/\d{4}(?![\d/])", _slashed_date),
     ("social", r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", _social),
     ("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
+    ("address", r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])", _long_address),
     ("card", r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d])", _card),
+    # In the groups that cards are printed in, also right after other numbers.
+    ("card", r"(?<!\d)(?=(\d{4}(?:[ -]\d{4}){3}(?!\d)|\d{4}[ -]\d{6}[ -]\d{5}(?!\d)|\d{13,19}(?!\d)))", _card),
     ("phone", r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)", _phone),
     ("phone", r"(?<![\d(+])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)", _phone),
+    ("phone", r"(?<![\w+./-])[2-9]\d{2}[2-9]\d{6}(?![\w/-])", _phone),
+    # France, Germany and Spain.
+    ("phone", r"(?<![\w+/-])0[1-9](?:\d{8}|(?:[ .-]\d{2}){4})(?![\w/-])", _national_phone),
+    ("phone", r"(?<![\w+/-])0[1-9]\d{1,3}[ /-]\d{5,8}(?![\w/-])", _national_phone),
+    ("phone", r"(?<![\w+/-])(?:[67]\d{2} \d{2}|9\d \d{3}) \d{2} \d{2}(?![\w/-])", _national_phone),
 ]
 _PATTERNS = [(kind, re.compile(pattern), replace) for kind, pattern, replace in KINDS]
 
@@ -188,14 +227,15 @@ def find_personal_data(text: str, net: Feistel) -> list[tuple[int, int, str, str
         if kind == "email" and "@" not in text or kind not in ("email", "secret") and not has_digit:
             continue
         for m in pattern.finditer(text):
-            for length in _card_ends(m[0]) if kind == "card" else [len(m[0])]:
-                place = range(m.start(), m.start() + length)
+            start, value = m.start(m.lastindex or 0), m[m.lastindex or 0]
+            for length in _ends(value) if kind in ("card", "account") else [len(value)]:
+                place = range(start, start + length)
                 if taken and not taken.isdisjoint(place):
                     continue
-                new = replace(m[0][:length], net)
+                new = replace(value[:length], net)
                 if new is not None:
                     taken.update(place)
-                    found.append((m.start(), length, kind, new))
+                    found.append((start, length, kind, new))
                     break
     return sorted(found)
 

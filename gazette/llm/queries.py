@@ -102,7 +102,11 @@ def pseudonym_key(spark: SparkSession) -> bytes:
 
 
 def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with its personal numbers, dates and addresses replaced by pseudonyms."""
+    """Every document with its personal numbers, dates and addresses replaced by pseudonyms.
+
+    Without ``spark.gazette.pseudonym.key`` each run has a random key, so its
+    pseudonyms are not linked with those of other runs.
+    """
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymize(docs, pseudonym_key(spark))
 
@@ -111,7 +115,8 @@ def edited_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document before and after its personal data is replaced.
 
     The counts are kept as trees and follow the replacements, so only the
-    passages around them are encoded a second time.
+    passages around them are encoded a second time. New counts can differ a
+    little between runs unless ``spark.gazette.pseudonym.key`` is set.
     """
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     tokenizer = load_tokenizer_json()

@@ -80,6 +80,39 @@ def _replaced(text):
     return pseudonyms.replace_spans(text, pseudonyms.find_personal_data(text, pseudonyms.Feistel(b"key")))
 
 
+# All numbers, addresses and secrets here are made up for the test.
+@pytest.mark.parametrize("text,kept", [
+    ("order 2 4111 1111 1111 1111", "order 2 4"),
+    ("seats 12 34 4111 1111 1111 1111 then", "seats 12 34 4"),
+    ("IBAN DE89 3704 0044 0532 0130 00 is", "IBAN DE"),
+    ("call 06 12 34 56 78 now", "call 06 "),
+    ("Tel 030 1234567 in Berlin", "Tel 03"),
+    ("movil 612 34 56 78 hoy", "movil 61"),
+    ("call 4155550123 now", "call "),
+    ("born 5/3/1999 there", "born "),
+    ("born 5.3.1999 there", "born "),
+    ("host 2001:db8::8a2e:370:7334 up", "host "),
+    ("password: p@ss!word99secret", "password: "),
+    ("password=correcthorse", "password="),
+])
+def test_personal_data_in_many_formats(text, kept):
+    net = pseudonyms.Feistel(b"key")
+    ((start, length, _, new),) = pseudonyms.find_personal_data(text, net)
+    changed = pseudonyms.replace_spans(text, [(start, length, "", new)])
+    assert changed.startswith(kept) and text[start : start + length] != new
+    assert changed.endswith(text[start + length :])
+    # What comes out has the format that went in.
+    assert "secret" in text or "password" in text or pseudonyms.find_personal_data(changed, net)
+
+
+@pytest.mark.parametrize("text", [
+    "The secret: everyone knows", "token: well-known words", "at 12:30:45 in 1999", "std::vector and a::b", "612 345 678 people",
+    "DE88 3704 0044 0532 0130 00", "31/31/1999", "version 1.2.3", "1700000000 seconds", "4111 1111 1111 1112",
+])
+def test_prose_and_other_numbers_stay(text):
+    assert not pseudonyms.find_personal_data(text, pseudonyms.Feistel(b"key"))
+
+
 def test_long_secrets_are_replaced_to_their_end():
     # Secrets made up for the test.
     secret = "".join(random.Random(5).choices("abcdefghijkmnopqrstuvwxyzABCDEFGH0123456789", k=700))
