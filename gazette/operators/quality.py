@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gazette.functions.dates import month_start, parse_pub_date
+from gazette.operators.common import BROADCAST_MAX_ROWS
+from gazette.operators.sinks import store
 
 NULL_POLICY_THRESHOLD = 0.10
 
 # Null patterns are gathered in one pass and the policy replayed on them; past
-# this many distinct patterns the policy runs one aggregate per visited column.
+# this many distinct patterns the counts stay on the cluster, one aggregate per column.
 MAX_NULL_PATTERNS = 100_000
 
 
@@ -93,12 +95,13 @@ def _replay(columns: list[str], patterns: list[tuple[int, int]], threshold: floa
 
 
 def _decide_per_column(df: DataFrame, columns: list[str], threshold: float) -> list[NullDecision]:
-    """The same policy with one aggregate per visited column (many patterns)."""
+    """The same policy with one aggregate over the stored pattern counts per visited column."""
     decisions = []
-    current = df
+    flags = df.select(*(F.col(c).isNull().alias(f"null_{i}") for i, c in enumerate(columns)))
+    current = store(flags.groupBy(*flags.columns).agg(F.count("*").alias("n")), "null-patterns")
     for i, name in enumerate(columns):
-        row = current.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(name).isNull()).alias("nulls")).first()
-        rows, nulls = int(row["rows"]), int(row["nulls"])
+        row = current.agg(F.sum("n").alias("rows"), F.sum(F.when(F.col(f"null_{i}"), F.col("n"))).alias("nulls")).first()
+        rows, nulls = row["rows"] or 0, row["nulls"] or 0
         fraction = nulls / rows if rows else None
         if nulls == 0:
             action = "skip"
@@ -106,7 +109,7 @@ def _decide_per_column(df: DataFrame, columns: list[str], threshold: float) -> l
             action = "drop_column"
         else:
             action = "drop_rows"
-            current = current.filter(F.col(name).isNotNull())
+            current = current.filter(~F.col(f"null_{i}"))
         decisions.append(NullDecision(i + 1, name, rows, nulls, fraction, action))
     return decisions
 
@@ -213,9 +216,12 @@ def keep_latest(
     ``order_by`` may be text (parsed as an ISO 8601 publication time, NULL
     when unreadable) or a timestamp. NULL times and NULL tie-breaks sort
     last, and a ``tie_break`` column that the rows no longer have is skipped.
-    Rows with a NULL key are all kept. The winner is picked with a
-    min-by aggregate rather than a window, so map-side partial aggregation
-    reduces a key that holds a large share of the rows before the shuffle.
+    Rows with a NULL key are all kept.
+
+    Repeated keys are found first, on hashes of the keys alone. Rows of other
+    keys, normally nearly all, then pass without a shuffle. Winners are picked
+    with a min-by aggregate rather than a window, so map-side partial
+    aggregation reduces a key that holds a large share of the rows.
     """
     ts_type = dict(df.dtypes)[order_by]
     ts = F.col(order_by) if ts_type.startswith("timestamp") else parse_pub_date(order_by)
@@ -231,14 +237,17 @@ def keep_latest(
         F.coalesce(tie, F.lit("")).alias("d"),
         *later_file,
     )
-    columns = df.columns
-    winners = (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min_by(F.struct(*columns), rank).alias("_row"))
-        .select("_row.*")
-    )
-    return winners.unionByName(df.filter(F.col(key).isNull()))
+    keyed = df.filter(F.col(key).isNotNull())
+    repeated = store(duplicate_keys(keyed.select(F.xxhash64(key).alias("_hash")), "_hash").select("_hash"), "repeated-keys")
+    if repeated.count() <= BROADCAST_MAX_ROWS:
+        # Two keys with one hash are only compared needlessly.
+        is_repeated = F.xxhash64(key) == F.col("_hash")
+        several = keyed.join(F.broadcast(repeated), is_repeated, "left_semi")
+        others = df.join(F.broadcast(repeated), is_repeated, "left_anti")
+    else:
+        several, others = keyed, df.filter(F.col(key).isNull())
+    winners = several.groupBy(key).agg(F.min_by(F.struct(*df.columns), rank).alias("_row")).select("_row.*")
+    return winners.unionByName(others)
 
 
 def purge_duplicated(df: DataFrame, key: str = "id") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gazette.operators import search, watch
 from gazette.operators import text as T
 from gazette.operators import trends as A
+from gazette.operators.sinks import store
 from gazette.plans.sql import PUB_MONTH, PUB_TS, tokens_sql
 from gazette.session import run_folder
 from gazette.sources import read_articles
@@ -61,7 +62,8 @@ WHERE rank <= 10
 
 
 def _matrix(spark: SparkSession, root: str) -> DataFrame:
-    counts = A.monthly_counts(read_articles(spark, root))
+    # Every step of the matrix starts from these few counts, so the articles are read once.
+    counts = store(A.monthly_counts(read_articles(spark, root)), "desk-volume")
     return A.volume_matrix(counts, A.top_groups(counts))
 
 

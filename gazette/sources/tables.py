@@ -17,18 +17,16 @@ def table_pattern(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the session has cores.
+def spread(df: DataFrame, splits: int) -> DataFrame:
+    """Spread a scan that arrives in fewer than ``splits`` partitions.
 
     Payload parsing is CPU-bound per row; a table stored as one large row
     group would otherwise be parsed by a single task. Large inputs already
-    come in many splits and pass through unchanged. Call it on a bare scan:
-    its partition count is then known without running anything.
+    come in many splits and pass through unchanged, on a cluster of any size.
+    Call it on a bare scan: its partition count is then known without running
+    anything.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(splits) if df.rdd.getNumPartitions() < splits else df
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,12 +39,13 @@ def read_articles(spark: SparkSession, root: str, name: str = "archive_articles"
     return read_table(spark, root, name).select(*ARTICLE_COLUMNS, "year", "month")
 
 
-def read_deliveries(spark: SparkSession, root: str, name: str = "deliveries") -> DataFrame:
+def read_deliveries(spark: SparkSession, root: str, name: str = "deliveries", splits: int = 8) -> DataFrame:
     """Delivered payloads, with the identity of each physical row.
 
     ``_source_file`` and ``_source_row`` (file and row index) tell logged
     copies of a delivery apart, so duplicates can be resolved on narrow
-    columns without shuffling the payload text.
+    columns without shuffling the payload text. A table in fewer than
+    ``splits`` splits is spread over that many tasks.
     """
     df = read_table(spark, root, name)
     df = df.select(
@@ -58,7 +57,7 @@ def read_deliveries(spark: SparkSession, root: str, name: str = "deliveries") ->
         F.col("_metadata.file_path").alias("_source_file"),
         F.col("_metadata.row_index").alias("_source_row"),
     )
-    return spread(df)
+    return spread(df, splits)
 
 
 def read_ledger(spark: SparkSession, root: str, name: str = "ingest_ledger") -> DataFrame:

@@ -197,3 +197,9 @@ def test_curate_refuses_to_drop_id(spark):
     rows = [{"id": None if i % 2 else f"a{i}", "pub_date": "2021-01-02T00:00:00+0000"} for i in range(10)]
     with pytest.raises(ValueError, match="id"):
         curate(article_frame(spark, rows), tempfile.mkdtemp(dir="/tmp"))
+
+
+def test_keep_latest_is_the_same_with_many_repeated_keys(spark, monkeypatch):
+    few = sorted(map(str, Q.keep_latest(dup_frame(spark)).collect()))
+    monkeypatch.setattr(Q, "BROADCAST_MAX_ROWS", 0)
+    assert sorted(map(str, Q.keep_latest(dup_frame(spark)).collect())) == few
