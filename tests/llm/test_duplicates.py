@@ -6,7 +6,8 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from gazette.llm import components, line_dedup, near_duplicates, shingles
+from gazette.llm import line_dedup, near_duplicates, shingles
+from gazette.operators import components
 from tests.llm.samples import documents, no_documents, prose
 
 
