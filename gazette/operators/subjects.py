@@ -7,6 +7,10 @@ counts once there.
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +26,9 @@ MONTHS_BEFORE = 12
 # Kinds of tags that an article's text can name.
 NAMED_KINDS = ["person", "place", "organization"]
 
+# Rows whose texts are searched together for tags; a few MB of text.
+ARTICLES_IN_GROUP = 10_000
+
 
 def row_tags(keywords: str = "keywords_raw") -> Column:
     """The distinct tags of a row, in order; empty without keywords."""
@@ -136,33 +143,92 @@ def suggest_tags(df: DataFrame, kinds: list[str] = NAMED_KINDS) -> DataFrame:
     """Tags of the archive that an article's headline or lead names, but its keywords lack.
 
     An article is all rows of an id. Tags and texts are compared word by word,
-    without case and punctuation. A phrase is looked up by its first words, as
-    many as the largest power of two that it has, so a text of n words asks for
-    about n log n starts and a frequent first word brings few false candidates.
+    without case and punctuation. Articles are dealt into groups, each group gets
+    the tags that its texts may name, and finds them there. So a tag travels once
+    to a group, however many of its articles name it, and no mention is shuffled.
     """
     rows = df.where("id is not null")
     tags = rows.select("id", F.explode("keywords_raw").alias("k")).where(F.col("k.name").isin(kinds))
-    tags = tags.select("id", "k.name", plain_words("k.value").alias("phrase")).where("phrase <> ''")
-    carried = store(tags.distinct(), "suggest-tags")
-
+    tags = tags.select("id", "k.name", plain_words("k.value").alias("phrase")).where("phrase <> ''").distinct()
     words = F.split("phrase", " ")
     n_start = F.pow(F.lit(2), F.length(F.bin(F.size(words))) - 1).cast("int")
-    start = lambda words, at: F.array_join(F.slice(words, at, F.col("n_start")), " ")
-    phrases = carried.groupBy("name", "phrase").agg(F.count("*").alias("n_articles"))
-    phrases = store(phrases.withColumn("n_start", n_start).withColumn("start", start(words, 1)), "suggest-tags")
-    lengths = [r["n_start"] for r in phrases.select("n_start").distinct().collect()]  # at most 31 powers of two
-
-    texts = rows.select("id", F.explode(F.array("headline_main", "lead_paragraph")).alias("text"))
-    texts = texts.select("id", F.split(plain_words("text"), " ").alias("words")).distinct()
-    starts = texts.select("id", "words", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("n_start"))
-    starts = starts.withColumn("last", F.size("words") - F.col("n_start") + 1).where("last > 0")
-    starts = starts.select("id", "words", "n_start", F.explode(F.sequence(F.lit(1), "last")).alias("at"))
-    starts = starts.withColumn("start", start("words", F.col("at")))
-    # Only hashes are sent to all executors: eight bytes a phrase, however long it is.
-    known = phrases.select(F.xxhash64("start").alias("hash")).distinct()
-    starts = starts.join(broadcast_if_small(known), F.xxhash64("start") == F.col("hash"), "left_semi")
-    ahead = F.slice("words", F.col("at"), 2 * F.col("n_start") - 1)
-    starts = starts.select("id", "n_start", "start", F.concat(F.array_join(ahead, " "), F.lit(" ")).alias("ahead")).distinct()
-    named = starts.join(phrases, ["n_start", "start"]).where(F.startswith("ahead", F.concat("phrase", F.lit(" "))))
-    named = named.select("id", "name", "phrase", "n_articles").distinct()
-    return named.join(carried, ["id", "name", "phrase"], "left_anti")
+    phrases = tags.groupBy("name", "phrase").agg(F.count("*").alias("n_articles")).withColumn("n_start", n_start)
+    start = F.array_join(F.slice(words, 1, F.col("n_start")), " ")
+    phrases = store(phrases.withColumn("hash", F.xxhash64(start)), "suggest-tags")
+    sizes = sorted(r["n_start"] for r in phrases.select("n_start").distinct().collect())  # at most 31 powers of two
+
+    carried = F.filter("keywords_raw", lambda k: k["name"].isin(kinds) & k["value"].isNotNull())
+    articles = rows.select(
+        F.pmod(F.xxhash64("id"), F.lit(rows.count() // ARTICLES_IN_GROUP + 1)).alias("part"),
+        "id",
+        plain_words("headline_main").alias("headline"),
+        plain_words("lead_paragraph").alias("lead"),
+        F.transform(carried, lambda k: F.concat(plain_words(k["value"]), F.lit("|"), k["name"])).alias("carried"),
+    ).repartition("part")
+    starts = articles.mapInArrow(lambda batches: text_starts(batches, sizes), "part long, start string")
+    starts = _maybe_known(starts.select("part", F.xxhash64("start").alias("hash")), phrases).distinct()
+    known = starts.join(phrases, "hash").select("part", "name", "phrase", "n_articles")
+    groups = articles.groupBy("part").cogroup(known.groupBy("part"))
+    return groups.applyInArrow(named_tags, "id string, name string, phrase string, n_articles long")
+
+
+def _maybe_known(starts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """``starts`` without most of those whose hash no phrase has.
+
+    Each hash of a phrase sets one of about 16 bits a phrase, so all executors
+    get two bytes a phrase, and one in 16 of the other starts is left.
+    """
+    n_maps = phrases.count() // 2048 + 1  # maps of 32,768 bits
+    place = F.pmod("hash", F.lit(n_maps)).alias("map"), F.shiftrightunsigned("hash", 49).alias("bit")
+    maps = phrases.select(*place).groupBy("map").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    placed = starts.select("*", *place).join(F.broadcast(maps), "map")
+    return placed.where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(*starts.columns)
+
+
+def text_starts(batches: Iterator[pa.RecordBatch], sizes: list[int]) -> Iterator[pa.RecordBatch]:
+    """Distinct runs of ``sizes`` words in the texts of each group of articles."""
+    for batch in batches:
+        found = {}
+        for part, *texts in zip(*(batch[c].to_pylist() for c in ("part", "headline", "lead"))):
+            seen = found.setdefault(part, set())
+            for text in filter(None, texts):
+                words = text.split(" ")
+                for size in sizes:
+                    seen.update(" ".join(words[at : at + size]) for at in range(len(words) - size + 1))
+        for part, seen in found.items():
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part] * len(seen), pa.int64()), "start": pa.array(seen, pa.string())})
+
+
+def named_tags(articles: pa.Table, known: pa.Table) -> pa.Table:
+    """The tags in ``known`` that each article of a group names and does not carry.
+
+    A phrase is looked up by its first words, as many as the largest power of
+    two that it has, so a text of n words asks for about n log n starts and a
+    frequent first word brings few false candidates.
+    """
+    keys = [f"{phrase}|{name}" for phrase, name in zip(known["phrase"].to_pylist(), known["name"].to_pylist())]
+    places, lengths = {}, {}
+    for place, phrase in enumerate(known["phrase"].to_pylist()):
+        places.setdefault(phrase, []).append(place)
+        words = phrase.split(" ")
+        size = 1 << (len(words).bit_length() - 1)
+        lengths.setdefault(size, {}).setdefault(" ".join(words[:size]), set()).add(len(words))
+    named, carried = {}, {}
+    for article, headline, lead, tags in zip(*(articles[c].to_pylist() for c in ("id", "headline", "lead", "carried"))):
+        carried.setdefault(article, set()).update(tags or ())
+        found = named.setdefault(article, set())
+        for text in filter(None, (headline, lead)):
+            words = text.split(" ")
+            for size, starts in lengths.items():
+                for at in range(len(words) - size + 1):
+                    for n in starts.get(" ".join(words[at : at + size]), ()):
+                        if at + n <= len(words):
+                            found.update(places.get(" ".join(words[at : at + n]), ()))
+    ids, rows = [], array("q")
+    for article, found in named.items():
+        new = [place for place in found if keys[place] not in carried[article]]
+        ids.extend([article] * len(new))
+        rows.extend(new)
+    tags = known.select(["name", "phrase", "n_articles"]).take(pa.array(rows, pa.int64()))
+    return tags.add_column(0, "id", pa.array(ids, pa.string()))

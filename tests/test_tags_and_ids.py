@@ -28,6 +28,14 @@ def test_suggest_tags(spark):
     assert suggest_tags(spark.createDataFrame([], ARTICLES)).count() == 0
 
 
+def test_mentions_of_tags_are_not_shuffled(spark):
+    rows = [(f"a{i}", "Oslo and Bergen", None, [{"name": "place", "value": "Oslo"}] if i % 2 else None) for i in range(50)]
+    found = suggest_tags(spark.createDataFrame(rows, ARTICLES))
+    assert sorted(map(tuple, found.collect())) == sorted((f"a{i}", "place", "oslo", 25) for i in range(0, 50, 2))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("FlatMapCoGroupsInArrow")[0]
+
+
 def test_unify_ids(spark):
     chain = [(f"n{i:03}", f"u{i + d}") for i in range(100) for d in (0, 1)]
     rows = [("b", "x"), ("a", "x"), ("a", "x"), ("c", " "), ("d", " "), ("e", None), ("f", ""), ("g", ""), (None, "x"), ("h", "X"), *chain]
