@@ -51,3 +51,24 @@ def test_incremental_reconvert_twice_gives_the_same_folder(spark):
     full = tempfile.mkdtemp(dir="/tmp")
     sinks.write_monthly(P.flatten_articles(deliveries), full)
     assert snapshot(sinks.read_monthly(spark, full)) == first
+
+
+def test_landing_keeps_the_other_paths_of_a_month_and_few_files(spark):
+    # Payload texts made up for the test.
+    def land(first_id, paths):
+        data = [(f"raw/f{i}/2022/01.json", first_id + i, None, f"{first_id} {i}", f"f{i}", 2022, 1) for i in paths]
+        odd = ("odd.json", first_id - 1, None, f"{first_id}", "f", None, None)
+        sinks.land(spark.createDataFrame([*data, odd], sinks.LANDED), out)
+        return {r["file_path"]: r["payload"] for r in sinks.read_landed(spark, out).collect()}
+
+    out = tempfile.mkdtemp(dir="/tmp")
+    expected = {"odd.json": "100"} | {f"raw/f{i}/2022/01.json": f"100 {i}" for i in range(40)}
+    assert land(100, range(40)) == expected
+    files = spark.read.parquet(out).inputFiles()
+    assert len(files) == 2
+    # The same deliveries again touch nothing, and a new path only adds a file.
+    assert land(100, range(41)) == expected | {"raw/f40/2022/01.json": "100 40"}
+    assert set(files) < set(spark.read.parquet(out).inputFiles())
+    changed = {"odd.json": "200"} | {f"raw/f{i}/2022/01.json": f"200 {i}" for i in range(3)}
+    assert land(200, range(3)) == expected | {"raw/f40/2022/01.json": "100 40"} | changed
+    assert spark.read.parquet(out).count() == 42
